@@ -8,7 +8,6 @@ index, stream checkpoints) go under the shared folder the cluster names in
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timedelta, timezone
@@ -79,10 +78,7 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
-    path = f"{work_root(spark)}/hirescope/{name}-{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/hirescope/{name}-{uuid.uuid4().hex}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
