@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from . import rules
 
-# Java regular expressions are given Unicode-aware whitespace and digits.
-_WS = r"(?U)\s"
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
@@ -63,11 +61,18 @@ def role_of(title: Column, skills: Column, role_rules=rules.ROLE_RULES) -> Colum
 
 def skills_of(title: Column, description: Column, category: Column,
               skills=rules.SKILLS, fallbacks=rules.SKILL_FALLBACKS,
-              max_skills: int = rules.MAX_SKILLS) -> Column:
-    """", "-joined dictionary skills found in description, title or category label."""
-    d = F.lower(F.coalesce(description, F.lit("")))
-    t = F.lower(F.coalesce(title, F.lit("")))
-    c = F.lower(F.coalesce(category, F.lit("")))
+              max_skills: int = rules.MAX_SKILLS, lowered: bool = False) -> Column:
+    """", "-joined dictionary skills found in description, title or category label.
+
+    The three texts are lower-cased here; pass already lower-cased columns
+    with ``lowered=True`` so a projection lower-cases each text only once.
+    """
+    if lowered:
+        d, t, c = description, title, category
+    else:
+        d = F.lower(F.coalesce(description, F.lit("")))
+        t = F.lower(F.coalesce(title, F.lit("")))
+        c = F.lower(F.coalesce(category, F.lit("")))
     found = F.array_compact(F.array(*[
         F.when(d.contains(s.lower()) | t.contains(s.lower()) | c.contains(s.lower()), F.lit(s))
         for s in skills]))
@@ -80,10 +85,13 @@ def skills_of(title: Column, description: Column, category: Column,
 
 def experience_band_of(title: Column, description: Column,
                        experience_rules=rules.EXPERIENCE_RULES,
-                       default: str = rules.DEFAULT_EXPERIENCE) -> Column:
+                       default: str = rules.DEFAULT_EXPERIENCE, lowered: bool = False) -> Column:
     """One of the experience bands from title keywords, then description keywords."""
-    fields = {"title": F.lower(F.coalesce(title, F.lit(""))),
-              "description": F.lower(F.coalesce(description, F.lit("")))}
+    if lowered:
+        fields = {"title": title, "description": description}
+    else:
+        fields = {"title": F.lower(F.coalesce(title, F.lit(""))),
+                  "description": F.lower(F.coalesce(description, F.lit("")))}
     expr = None
     for field, keywords, band in experience_rules:
         cond = _any_contains(fields[field], keywords)

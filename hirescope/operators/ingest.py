@@ -34,14 +34,17 @@ def flatten_postings(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     title = F.coalesce(F.col("title"), F.lit(""))
     description = F.coalesce(F.col("description"), F.lit(""))
     category = F.coalesce(F.col("category_label"), F.lit(""))
+    items = items.withColumns({"_t": F.lower(title), "_d": F.lower(description),
+                               "_c": F.lower(category)})
+    lt, ld, lc = F.col("_t"), F.col("_d"), F.col("_c")
     return items.select(
         *[c for c in KEY_COLUMNS if c in items.columns], *keep,
         F.coalesce(F.col("id"), F.lit("")).alias("job_id"),
         title.alias("title"),
         F.coalesce(F.col("company_name"), F.lit("Unknown")).alias("company"),
         F.coalesce(F.col("location_name"), F.lit("")).alias("location"),
-        C.skills_of(title, description, category).alias("skills"),
-        C.experience_band_of(title, description).alias("experience"),
+        C.skills_of(lt, ld, lc, lowered=True).alias("skills"),
+        C.experience_band_of(lt, ld, lowered=True).alias("experience"),
         label.alias("salary"),
         smin.alias("salary_min"), smax.alias("salary_max"),
         F.substring(description, 1, 500).alias("description"),

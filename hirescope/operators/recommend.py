@@ -20,18 +20,20 @@ posting is outranked by 25 candidates, and no profile asks for more than 25.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..functions import rules
-from ..session import maybe_broadcast
+from ..session import checkpointed, maybe_broadcast, spread
 from .market import filter_recent, ranked_within
-from .textindex import TextIndex, fit_text_index, job_terms, term_counts, unit_weights
+from .textindex import (TextIndex, fit_and_save, fit_text_index, job_terms, term_counts,
+                        unit_weights)
 
 # Every scope a profile can have: all postings, or one lower-cased city.
 SCOPE_VALUES = ("all",) + tuple(c.lower() for c in rules.ALL_CITIES)
-SIGNATURE = ["scope", "query_text", "p_key", "loc_key"]
 NO_YEARS = -1
 COSINE_PLACES = 9
 
@@ -60,7 +62,8 @@ def prepare_profiles(profiles: DataFrame) -> DataFrame:
 
 def recent_corpus(jobs: DataFrame, as_of=None, days: int = rules.RECENT_DAYS) -> DataFrame:
     """Postings of the look-back window with their normalized city."""
-    return filter_recent(jobs, days, as_of).withColumn("city", C.city_of(F.col("location")))
+    recent = spread(filter_recent(jobs, days, as_of))
+    return recent.withColumn("city", C.city_of(F.col("location")))
 
 
 def scope_members(corpus: DataFrame, scopes: DataFrame) -> DataFrame:
@@ -78,41 +81,72 @@ def scope_members(corpus: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 def fit_scopes(profiles: DataFrame, corpus: DataFrame) -> TextIndex:
-    """One text index per distinct profile scope over the corpus."""
+    """One text index per distinct profile scope over the corpus (lazy)."""
     members = scope_members(corpus, profiles.select("scope"))
     return fit_text_index(members, job_terms(corpus))
 
 
-def query_weights(signatures: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Unit TF-IDF weights of each distinct (scope, query_text) over its scope's vocabulary."""
-    queries = signatures.select("scope", "query_text").distinct()
-    counts = term_counts(queries, ["scope", "query_text"], F.col("query_text"))
-    return unit_weights(counts, vocabulary, ["query_text"])
+def save_scopes(profiles: DataFrame, corpus: DataFrame, path: str) -> str:
+    """Fit one text index per distinct profile scope and save it under ``path``."""
+    members = scope_members(corpus, profiles.select("scope"))
+    return fit_and_save(members, job_terms(corpus), path)
+
+
+@dataclass
+class Signatures:
+    """Integer ids for the distinct queries and ranking signatures of a profile table.
+
+    ``queries``: (qid, scope, query_text); ``signatures``: (sid, qid, scope,
+    p_key, loc_key); ``profiles``: (profile_id, top_n, qid, sid).  Ids are
+    assigned once and the tables are checkpointed, so every later join sees
+    the same ids and compares integers instead of query texts.
+    """
+    queries: DataFrame
+    signatures: DataFrame
+    profiles: DataFrame
+
+
+def signatures_of(profiles: DataFrame) -> Signatures:
+    queries = checkpointed(profiles.select("scope", "query_text").distinct()
+                           .withColumn("qid", F.monotonically_increasing_id()))
+    keyed = profiles.join(queries, ["scope", "query_text"])
+    sigs = checkpointed(keyed.select("qid", "scope", "p_key", "loc_key").distinct()
+                        .withColumn("sid", F.monotonically_increasing_id()))
+    mapped = keyed.join(sigs, ["qid", "scope", "p_key", "loc_key"]).select(
+        "profile_id", "top_n", "qid", "sid")
+    return Signatures(queries, sigs, mapped)
+
+
+def query_weights(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Unit TF-IDF weights of each query over its scope's vocabulary."""
+    counts = term_counts(queries, ["qid", "scope"], F.col("query_text"))
+    return unit_weights(counts, vocabulary, ["qid"])
 
 
-def cosines(signatures: DataFrame, index: TextIndex) -> DataFrame:
-    """(scope, query_text, job_id, cosine) for every scoped posting sharing a term.
+def cosines(queries: DataFrame, index: TextIndex) -> DataFrame:
+    """(qid, job_id, cosine) for every scoped posting sharing a term with the query.
 
     The query side is broadcast when its size is checked to be small, so the
     posting weights stream through without a shuffle and a hot term cannot
     gather in one task; beyond that size the join shuffles on (scope, term)
-    with adaptive skew splitting.
+    with adaptive skew splitting.  Products are summed per (qid, job_id)
+    with map-side partial aggregation.
     """
-    q = query_weights(signatures, index.vocabulary).withColumnRenamed("weight", "_qw")
+    q = query_weights(queries, index.vocabulary).withColumnRenamed("weight", "_qw")
     joined = maybe_broadcast(q).join(index.weights, ["scope", "term"])
-    dots = joined.groupBy("scope", "query_text", "job_id").agg(
+    dots = joined.groupBy("qid", "job_id").agg(
         F.sum(F.col("_qw") * F.col("weight")).alias("_dot"))
     scale = 10.0 ** COSINE_PLACES
-    return (dots.select("scope", "query_text", "job_id",
-                        (F.rint(F.col("_dot") * scale) / scale).alias("cosine"))
+    return (dots.select("qid", "job_id", (F.rint(F.col("_dot") * scale) / scale).alias("cosine"))
             .filter(F.col("cosine") > 0))
 
 
-def experience_score(p_key: Column, job_experience: Column) -> Column:
-    """Fit of a profile's experience floor to a posting's experience text (range mode)."""
-    rng = C.experience_range_of(F.coalesce(job_experience, F.lit("None")))
-    a, b = rng.getField("min_years"), rng.getField("max_years")
-    return (F.when(job_experience == "", F.lit(0.5))
+def experience_score(p_key: Column, blank: Column, a: Column, b: Column) -> Column:
+    """Fit of a profile's experience floor to a posting's years range (range mode).
+
+    ``blank`` marks an empty experience text; (a, b) is the posting's range.
+    """
+    return (F.when(blank, F.lit(0.5))
             .when(p_key == NO_YEARS, F.lit(0.5))
             .when((p_key >= a) & (p_key <= b), F.lit(1.0))
             .when(p_key > b, F.lit(0.9))
@@ -125,10 +159,11 @@ def shipped_experience_score(all_blank: Column) -> Column:
     return F.when(all_blank, F.lit(0.5)).otherwise(F.lit(0.0))
 
 
-def location_score(loc_key: Column, city: Column) -> Column:
+def location_score(loc_key: Column, city: Column, city_key: Column | None = None) -> Column:
     """1 for any-location profiles, the same city or a remote posting; else 0."""
+    city_key = F.lower(city) if city_key is None else city_key
     return (F.when((loc_key == "") | (loc_key == "any"), F.lit(1.0))
-            .when(loc_key == F.lower(city), F.lit(1.0))
+            .when(loc_key == city_key, F.lit(1.0))
             .when(city == rules.REMOTE_CITY, F.lit(1.0))
             .otherwise(F.lit(0.0)))
 
@@ -143,8 +178,17 @@ def blended(t: Column, e: Column, loc: Column) -> Column:
 
 
 def scoped_attributes(members: DataFrame, corpus: DataFrame, mode: str) -> DataFrame:
-    """(scope, job_id, experience, city[, all_blank]) of every scoped posting."""
-    attrs = members.join(corpus.select("job_id", "experience", "city"), "job_id")
+    """Per scoped posting: experience text and its parsed range, city, and scope flags.
+
+    The range is parsed here once per posting, so scoring a candidate is
+    plain arithmetic on integer columns.
+    """
+    rng = C.experience_range_of(F.coalesce(F.col("experience"), F.lit("None")))
+    postings = corpus.select(
+        "job_id", "experience", "city", F.lower("city").alias("city_key"),
+        (F.col("experience") == "").alias("exp_blank"),
+        rng.getField("min_years").alias("exp_min"), rng.getField("max_years").alias("exp_max"))
+    attrs = members.join(postings, "job_id")
     if mode == "zero":
         blank = attrs.groupBy("scope").agg(
             (F.count_if(F.col("experience").isNull() | (F.col("experience") != "")) == 0
@@ -156,43 +200,54 @@ def scoped_attributes(members: DataFrame, corpus: DataFrame, mode: str) -> DataF
 def experience_part(mode: str) -> Column:
     if mode == "zero":
         return shipped_experience_score(F.col("all_blank"))
-    return experience_score(F.col("p_key"), F.col("experience"))
+    return experience_score(F.col("p_key"), F.col("exp_blank"), F.col("exp_min"),
+                            F.col("exp_max"))
+
+
+def _scores(t: Column, mode: str) -> list[Column]:
+    e = experience_part(mode)
+    loc = location_score(F.col("loc_key"), F.col("city"), F.col("city_key"))
+    return [blended(t, e, loc).alias("match_score"),
+            round2(t * 100).alias("text_score"),
+            round2(e * 100).alias("experience_score"),
+            round2(loc * 100).alias("location_score")]
 
 
 def recommend(profiles: DataFrame, corpus: DataFrame, index: TextIndex,
               mode: str = "range") -> DataFrame:
-    """Top-n postings per prepared profile; see the module notes for the candidate rule."""
+    """Top-n postings per prepared profile; see the module notes for the candidate rule.
+
+    Text candidates are cut to their best 25 per signature, and so are the
+    text-free candidates; the union of the two lists holds every posting of
+    the true top 25 with its real score, because a posting missing from a
+    list is outranked by 25 postings inside it.
+    """
     attrs = scoped_attributes(index.postings, corpus, mode)
-    signatures = profiles.select(*SIGNATURE).distinct()
+    ids = signatures_of(profiles)
+    sigs = maybe_broadcast(ids.signatures)
+    order = [F.col("match_score").desc(), F.col("job_id").asc()]
 
-    text = cosines(signatures, index).join(signatures, ["scope", "query_text"])
+    text = (cosines(ids.queries, index).join(sigs, "qid")
+            .join(maybe_broadcast(attrs), ["scope", "job_id"]))
+    text = ranked_within(text.select("sid", "job_id", "cosine", *_scores(F.col("cosine"), mode)),
+                         ["sid"], order, rules.MAX_TOP_N, "_r")
 
     classes = ranked_within(attrs, ["scope", "experience", "city"], [F.col("job_id").asc()],
                             rules.MAX_TOP_N, "_class_rank")
-    keys = signatures.select("scope", "p_key", "loc_key").distinct()
-    plain = (keys.join(classes, "scope")
-             .withColumn("_s0", blended(F.lit(0.0), experience_part(mode),
-                                        location_score(F.col("loc_key"), F.col("city")))))
-    plain = ranked_within(plain, ["scope", "p_key", "loc_key"],
-                          [F.col("_s0").desc(), F.col("job_id").asc()], rules.MAX_TOP_N, "_r")
-    plain = plain.select("scope", "p_key", "loc_key", "job_id").join(
-        signatures, ["scope", "p_key", "loc_key"]).withColumn("cosine", F.lit(0.0))
-
-    cols = SIGNATURE + ["job_id", "cosine"]
-    candidates = (text.select(*cols).unionByName(plain.select(*cols))
-                  .groupBy(*SIGNATURE, "job_id").agg(F.max("cosine").alias("cosine")))
-    scored = candidates.join(attrs, ["scope", "job_id"])
-    e = experience_part(mode)
-    loc = location_score(F.col("loc_key"), F.col("city"))
-    scored = scored.select(
-        *SIGNATURE, "job_id",
-        blended(F.col("cosine"), e, loc).alias("match_score"),
-        round2(F.col("cosine") * 100).alias("text_score"),
-        round2(e * 100).alias("experience_score"),
-        round2(loc * 100).alias("location_score"))
-    top = ranked_within(scored, SIGNATURE, [F.col("match_score").desc(), F.col("job_id").asc()],
-                        rules.MAX_TOP_N)
-    winners = profiles.select("profile_id", "top_n", *SIGNATURE).join(top, SIGNATURE)
+    keys = ids.signatures.select("scope", "p_key", "loc_key").distinct()
+    plain = keys.join(classes, "scope").select(
+        "scope", "p_key", "loc_key", "job_id", F.lit(0.0).alias("cosine"),
+        *_scores(F.lit(0.0), mode))
+    plain = ranked_within(plain, ["scope", "p_key", "loc_key"], order, rules.MAX_TOP_N, "_r")
+    plain = plain.join(sigs, ["scope", "p_key", "loc_key"])
+
+    score_cols = ["cosine", "match_score", "text_score", "experience_score", "location_score"]
+    both = (text.select("sid", "job_id", *score_cols)
+            .unionByName(plain.select("sid", "job_id", *score_cols)))
+    best = both.groupBy("sid", "job_id").agg(F.max(F.struct(*score_cols)).alias("_s")).select(
+        "sid", "job_id", *[F.col(f"_s.{c}").alias(c) for c in score_cols])
+    top = ranked_within(best, ["sid"], order, rules.MAX_TOP_N)
+    winners = ids.profiles.join(top, "sid")
     return winners.filter(F.col("rank") <= F.col("top_n")).select(
         "profile_id", F.col("rank").cast("int"), "job_id", "match_score", "text_score",
         "experience_score", "location_score")
@@ -205,18 +260,17 @@ def candidate_scopes(profiles: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def text_similarity(profiles: DataFrame, index: TextIndex) -> DataFrame:
-    signatures = profiles.select("scope", "query_text").distinct()
-    side = maybe_broadcast(profiles.select("profile_id", "scope", "query_text"))
-    return side.join(cosines(signatures, index), ["scope", "query_text"]).select(
-        "profile_id", "job_id", "cosine")
+    ids = signatures_of(profiles)
+    side = maybe_broadcast(ids.profiles.select("profile_id", "qid"))
+    return side.join(cosines(ids.queries, index), "qid").select("profile_id", "job_id", "cosine")
 
 
 def experience_scores(profiles: DataFrame, members: DataFrame, corpus: DataFrame,
                       mode: str = "range") -> DataFrame:
     """Score of each profile against each distinct posting experience text in its scope."""
     attrs = scoped_attributes(members, corpus, mode)
-    texts = attrs.select("scope", "experience", *(["all_blank"] if mode == "zero" else [])
-                         ).distinct()
+    cols = ["scope", "experience", "exp_blank", "exp_min", "exp_max"]
+    texts = attrs.select(*cols, *(["all_blank"] if mode == "zero" else [])).distinct()
     joined = maybe_broadcast(profiles.select("profile_id", "scope", "p_key")).join(texts, "scope")
     return joined.select("profile_id", "experience", experience_part(mode).alias("score"))
 
@@ -236,11 +290,12 @@ def market_size(profiles: DataFrame, members: DataFrame, corpus: DataFrame,
     per_scope = attrs.groupBy("scope").agg(
         F.count(F.lit(1)).alias("scoped_jobs"),
         F.count_if(F.col("city") == rules.REMOTE_CITY).alias("remote_jobs"))
-    signatures = profiles.select("scope", "query_text").distinct()
-    matches = cosines(signatures, index).groupBy("scope", "query_text").agg(
+    ids = signatures_of(profiles)
+    matches = cosines(ids.queries, index).groupBy("qid").agg(
         F.count(F.lit(1)).alias("text_matches"))
-    out = (profiles.select("profile_id", "scope", "query_text")
-           .join(per_scope, "scope", "left").join(matches, ["scope", "query_text"], "left"))
+    out = (profiles.select("profile_id", "scope")
+           .join(ids.profiles.select("profile_id", "qid"), "profile_id")
+           .join(per_scope, "scope", "left").join(matches, "qid", "left"))
     has_jobs = F.col("scoped_jobs").isNotNull()
     return out.select(
         "profile_id", F.when(has_jobs, F.col("scope")).alias("scope"),

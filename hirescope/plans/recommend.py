@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..operators import gaps as G
 from ..operators import recommend as R
-from ..operators.textindex import TextIndex, load_index, save_index
+from ..operators.textindex import TextIndex, load_index
 from ..session import fresh_dir, use_utc
 from ..sources.tables import read_jobs, read_table
 
@@ -38,7 +38,7 @@ def context(spark: SparkSession, root: str, as_of=None) -> Context:
 def fitted_index(spark: SparkSession, ctx: Context, path: str | None = None) -> TextIndex:
     """Fit one index per distinct profile scope, save it and load it back."""
     path = path or fresh_dir(spark, "text-index")
-    save_index(R.fit_scopes(ctx.profiles, ctx.corpus), path)
+    R.save_scopes(ctx.profiles, ctx.corpus, path)
     return load_index(spark, path)
 
 
@@ -76,7 +76,7 @@ def run_fit_text_index(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def run_persist_text_index(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     ctx = context(spark, root, as_of)
     path = fresh_dir(spark, "text-index")
-    save_index(R.fit_scopes(ctx.profiles, ctx.corpus), path)
+    R.save_scopes(ctx.profiles, ctx.corpus, path)
     return load_index(spark, path).vocabulary.select("scope", "term", "total_count", "df", "idf")
 
 

@@ -90,6 +90,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a scan that arrives in fewer splits than the session's parallelism.
+
+    Heavy per-row work (text tagging, tokenizing) then uses every core even
+    when the input is a few large files; input already split at least that
+    finely is left alone, so a large scan gains no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether a side is proven small enough to broadcast: at most ``limit`` rows."""
     return df.limit(limit + 1).count() <= limit

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import spread
 from .tables import PAGES
 
 ITEM_FIELDS = ["id", "title", "description", "created", "redirect_url", "salary_min",
@@ -12,11 +13,15 @@ ITEM_FIELDS = ["id", "title", "description", "created", "redirect_url", "salary_
 
 
 def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read landed pages (Parquet, or one JSON document per page) with the page schema."""
+    """Read landed pages (Parquet, or one JSON document per page) with the page schema.
+
+    Pages carry long descriptions that every item is tagged from, so a scan
+    in too few splits is spread over the session's cores.
+    """
     reader = spark.read.schema(PAGES)
     if fmt == "json":
-        return reader.option("multiLine", True).json(path)
-    return reader.format(fmt).load(path)
+        return spread(reader.option("multiLine", True).json(path))
+    return spread(reader.format(fmt).load(path))
 
 
 def stream_pages(spark: SparkSession, path: str, fmt: str = "parquet",

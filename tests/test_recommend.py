@@ -40,8 +40,9 @@ def test_worked_tfidf_example(spark):
     index = fit_text_index(members, R.job_terms(docs))
     idf = {r.term: round(r.idf, 6) for r in index.vocabulary.collect()}
     assert idf["python"] == 1.287682 and idf["python sql"] == 1.693147
-    sig = spark.createDataFrame([("all", "python sql")], "scope string, query_text string")
-    cos = {r.job_id: round(r.cosine, 6) for r in R.cosines(sig, index).collect()}
+    query = spark.createDataFrame([(0, "all", "python sql")],
+                                  "qid long, scope string, query_text string")
+    cos = {r.job_id: round(r.cosine, 6) for r in R.cosines(query, index).collect()}
     assert cos == {"a": 1.0, "b": 0.268175, "c": 0.268175}
 
 
