@@ -332,6 +332,14 @@ def salary_by_role(jobs: DataFrame) -> DataFrame:
     return top_by_count(salary_stats(salaried, ["role"]), "avg_salary", "role", None)
 
 
+def salary_by_experience(jobs: DataFrame) -> DataFrame:
+    """Salary statistics per normalized city and experience band, known salaries only."""
+    salaried = with_city(salary_midpoints(jobs)).filter(F.col("experience").isNotNull())
+    stats = salary_stats(salaried.select("city", F.col("experience").alias("experience_level"),
+                                         "midpoint"), ["city", "experience_level"])
+    return stats.orderBy("city", "experience_level")
+
+
 def skill_demand_by_city(jobs: DataFrame, top_n: int = 15) -> DataFrame:
     counts = (exploded_skills(with_city(jobs)).groupBy("city", "skill")
               .agg(F.count(F.lit(1)).alias("count")))

@@ -155,6 +155,12 @@ def run_salary_by_role(spark: SparkSession, root: str, days=None, location=None,
     return M.salary_by_role(M.market_filter(_jobs(spark, root), days, location, as_of))
 
 
+def run_salary_by_experience(spark: SparkSession, root: str, days=None,
+                             as_of=None) -> DataFrame:
+    """Pay per experience band within each city, for postings with a known salary."""
+    return M.salary_by_experience(M.filter_recent(_jobs(spark, root), days, as_of))
+
+
 def run_skill_demand_by_city(spark: SparkSession, root: str, days=None, top_n: int = 15,
                              as_of=None) -> DataFrame:
     return M.skill_demand_by_city(M.filter_recent(_jobs(spark, root), days, as_of), top_n)
