@@ -17,10 +17,10 @@ from ..functions import rules
 from ..operators import ingest as I
 from ..operators import textindex as X
 from ..operators.market import filter_recent
-from ..session import as_of_ts, cutoff, fresh_dir, use_utc
+from ..session import cutoff, fresh_dir, use_utc
 from ..sources import snapshots as SN
 from ..sources.pages import page_items, read_pages
-from ..sources.tables import JOBS, JOB_COLUMNS, PUBLIC_COLUMNS, read_jobs, read_table, table_path
+from ..sources.tables import PUBLIC_COLUMNS, read_jobs, read_table, table_path
 
 READ_SNAPSHOT_COLUMNS = ["row_no", "job_id", "title", "company", "skills", "location",
                          "experience", "salary", "salary_min", "salary_max", "description",
