@@ -10,7 +10,9 @@ from hirescope.plans import activity, dashboard, ingest, market
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, with full scan details."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
 
 
 @pytest.mark.parametrize("job", [market.run_filter_recent, market.run_best_paid_titles,
