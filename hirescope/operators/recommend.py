@@ -66,20 +66,31 @@ def recent_corpus(jobs: DataFrame, as_of=None, days: int = rules.RECENT_DAYS) ->
     return recent.withColumn("city", C.city_of(F.col("location")))
 
 
+def scope_options(city: Column) -> Column:
+    """Every scope a posting of ``city`` belongs to: ``all`` and its own city, or every
+    scope for a remote posting."""
+    low = F.lower(city)
+    return F.when(low == "remote", F.array(*[F.lit(s) for s in SCOPE_VALUES])
+                  ).otherwise(F.array(F.lit("all"), low))
+
+
 def scope_members(corpus: DataFrame, scopes: DataFrame) -> DataFrame:
     """(scope, job_id) for every requested scope holding the posting.
 
-    A posting belongs to ``all`` and to its own city; a remote posting to
-    every scope.  ``scopes`` has at most one row per possible scope (eleven),
-    so it is broadcast and the join never shuffles the postings.
+    ``scopes`` has at most one row per possible scope (eleven), so it is
+    broadcast and the join never shuffles the postings.
     """
-    city = F.lower(F.col("city"))
-    options = F.when(city == "remote", F.array(*[F.lit(s) for s in SCOPE_VALUES])
-                     ).otherwise(F.array(F.lit("all"), city))
-    candidates = corpus.select("job_id", F.explode(options).alias("scope"))
+    candidates = corpus.select("job_id", F.explode(scope_options(F.col("city"))).alias("scope"))
     return candidates.join(F.broadcast(scopes.select("scope").distinct()), "scope")
 
 
+def city_scopes(corpus: DataFrame, scopes: DataFrame) -> DataFrame:
+    """(group, scope): the requested scopes each normalized city belongs to (a few rows)."""
+    cities = corpus.select(F.col("city").alias("group")).distinct()
+    options = cities.select("group", F.explode(scope_options(F.col("group"))).alias("scope"))
+    return options.join(F.broadcast(scopes.select("scope").distinct()), "scope")
+
+
 def fit_scopes(profiles: DataFrame, corpus: DataFrame) -> TextIndex:
     """One text index per distinct profile scope over the corpus (lazy)."""
     members = scope_members(corpus, profiles.select("scope"))
@@ -88,8 +99,10 @@ def fit_scopes(profiles: DataFrame, corpus: DataFrame) -> TextIndex:
 
 def save_scopes(profiles: DataFrame, corpus: DataFrame, path: str) -> str:
     """Fit one text index per distinct profile scope and save it under ``path``."""
-    members = scope_members(corpus, profiles.select("scope"))
-    return fit_and_save(members, job_terms(corpus), path)
+    scopes = profiles.select("scope")
+    return fit_and_save(scope_members(corpus, scopes), job_terms(corpus), path,
+                        groups=corpus.select("job_id", F.col("city").alias("group")),
+                        group_scopes=city_scopes(corpus, scopes))
 
 
 @dataclass

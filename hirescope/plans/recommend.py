@@ -16,7 +16,7 @@ from ..functions import columns as C
 from ..operators import gaps as G
 from ..operators import recommend as R
 from ..operators.textindex import TextIndex, load_index
-from ..session import fresh_dir, use_utc
+from ..session import checkpointed, fresh_dir, use_utc
 from ..sources.tables import read_jobs, read_table
 
 
@@ -28,11 +28,18 @@ class Context:
 
 
 def context(spark: SparkSession, root: str, as_of=None) -> Context:
-    """Postings, prepared profiles and the recent corpus of a data folder."""
+    """Postings, prepared profiles and the recent corpus of a data folder.
+
+    The corpus (recent postings with their city) feeds tokenizing, scoping
+    and scoring, so it is checkpointed once instead of being rescanned and
+    re-tagged by each of them.
+    """
     use_utc(spark)
     jobs = read_jobs(spark, root)
     profiles = R.prepare_profiles(read_table(spark, root, "candidate_profiles"))
-    return Context(jobs, profiles, R.recent_corpus(jobs, as_of))
+    corpus = checkpointed(R.recent_corpus(jobs, as_of).select(
+        "job_id", "title", "skills", "description", "experience", "location", "city"))
+    return Context(jobs, profiles, corpus)
 
 
 def fitted_index(spark: SparkSession, ctx: Context, path: str | None = None) -> TextIndex:

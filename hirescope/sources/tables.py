@@ -81,3 +81,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_jobs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "job_postings")
+
+
+def read_jobs_jdbc(spark: SparkSession, url: str, table: str = "jobs",
+                   lower: str | None = None, upper: str | None = None, partitions: int = 16,
+                   properties: dict[str, str] | None = None) -> DataFrame:
+    """Read the stored postings from a database table, cast to the table schema.
+
+    With ``lower`` and ``upper`` posting dates the read is split into
+    ``partitions`` range queries on posted_date, so executors fetch in
+    parallel and a date filter on the result is pushed into each query.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if lower and upper:
+        reader = (reader.option("partitionColumn", "posted_date").option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    raw = reader.load()
+    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in JOBS.fields])
