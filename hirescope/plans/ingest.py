@@ -171,14 +171,16 @@ def refresh(spark: SparkSession, pages: DataFrame, stored: DataFrame, work: str,
             as_of=None, snapshots: DataFrame | None = None) -> RefreshResult:
     """One whole refresh of the stored table from a set of landed pages.
 
-    Items are flattened and conformed; blank ids are quarantined; the last
-    arrival per id wins; if any item survives, expired stored rows are
-    dropped; the batch is upserted.  The new table version, the batch, the
-    rejects, a CSV snapshot of the batch and the refitted text index are all
-    written under ``work``.
+    Items are flattened (tagged once and written), then conformed; blank ids
+    are quarantined; the last arrival per id wins; if any item survives,
+    expired stored rows are dropped; the batch is upserted.  The new table
+    version, the batch, the rejects, a CSV snapshot of the batch and the
+    refitted text index are all written under ``work``.
     """
     items = page_items(pages)
-    flat = I.flatten_postings(items)
+    flat_path = f"{work}/flattened"
+    I.flatten_postings(items).write.parquet(flat_path)
+    flat = spark.read.parquet(flat_path)
     rejected_path = f"{work}/rejected"
     I.rejected_items(flat).write.parquet(rejected_path)
     rejected = spark.read.parquet(rejected_path)
@@ -194,7 +196,7 @@ def refresh(spark: SparkSession, pages: DataFrame, stored: DataFrame, work: str,
     recent = filter_recent(batch, rules.RECENT_DAYS, as_of)
     corpus = recent if not recent.isEmpty() else batch
     index_path = f"{work}/text-index"
-    X.save_index(X.fit_text_index(X.single_scope(corpus), X.job_terms(corpus)), index_path)
+    X.fit_and_save(X.single_scope(corpus), X.job_terms(corpus), index_path)
 
     def n(df: DataFrame):
         return df.agg(F.count(F.lit(1))).scalar()
@@ -204,7 +206,7 @@ def refresh(spark: SparkSession, pages: DataFrame, stored: DataFrame, work: str,
         F.col("posted_date") < cutoff(as_of, rules.RETENTION_DAYS)))).otherwise(F.lit(0))
     last_snapshot = (snapshots.agg(F.max("file_modified")).scalar() if snapshots is not None
                      else F.lit(None).cast("timestamp"))
-    fetched = n(items)
+    fetched = n(flat)
     audit = table.agg(F.count(F.lit(1)).alias("_rows")).select(
         n(stored).cast("long").alias("stored_before"),
         fetched.cast("long").alias("fetched"),

@@ -44,30 +44,30 @@ def ingest_stream(spark: SparkSession, pages_path: str, initial: DataFrame, stat
                   ) -> DataFrame:
     """Apply landed pages to the stored table one refresh run at a time.
 
-    ``initial`` is the stored table at the start.  Each run is applied as a
+    ``initial`` is the stored table at the start.  A micro-batch's items are
+    tagged once and written as a part; then each run in it is applied as a
     whole refresh (reject blank ids, last arrival wins, expire when the run
-    has a surviving item, upsert); each resulting table version is a new
+    has a surviving item, upsert), and each resulting table version is a new
     part.  Returns the newest version.
     """
     versions = PartStore(spark, f"{state}/postings")
+    flattened = PartStore(spark, f"{state}/flattened")
     rejects = PartStore(spark, f"{state}/rejected")
     versions.write(initial.select(*JOBS.fieldNames()), "v-000000000000-initial")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for i, fetch_id in enumerate(_fetch_order(batch)):
-                name = f"v-{batch_id + 1:012d}-{i:06d}"
-                if versions.path_of(name):
-                    continue
-                pages = batch.filter(F.col("fetch_id") == fetch_id)
-                flat = I.flatten_postings(page_items(pages))
-                rejects.write(I.rejected_items(flat), name)
-                incoming = I.dedupe_last(I.conform_jobs(flat, as_of))
-                stored = versions.latest(JOBS)
-                versions.write(I.apply_batch(stored, incoming, as_of), name)
-        finally:
-            batch.unpersist()
+        tagged = flattened.write(I.flatten_postings(page_items(batch), ("fetch_id",)),
+                                 f"b-{batch_id:012d}")
+        flat_all = spark.read.parquet(tagged)
+        for i, fetch_id in enumerate(_fetch_order(batch)):
+            name = f"v-{batch_id + 1:012d}-{i:06d}"
+            if versions.path_of(name):
+                continue
+            flat = flat_all.filter(F.col("fetch_id") == fetch_id).drop("fetch_id")
+            rejects.write(I.rejected_items(flat), name)
+            incoming = I.dedupe_last(I.conform_jobs(flat, as_of))
+            stored = versions.latest(JOBS)
+            versions.write(I.apply_batch(stored, incoming, as_of), name)
 
     run_available(stream_pages(spark, pages_path, fmt, files_per_batch), apply,
                   f"{state}/checkpoint")
