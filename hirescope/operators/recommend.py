@@ -167,8 +167,8 @@ def experience_score(p_key: Column, blank: Column, a: Column, b: Column) -> Colu
 
 
 def shipped_experience_score(all_blank: Column) -> Column:
-    """Experience score as the original service computes it: 0, or 0.5 throughout a
-    scope whose postings all have an empty experience text."""
+    """Experience score of the shipped ranking: 0, or 0.5 throughout a scope whose
+    postings all have an empty experience text."""
     return F.when(all_blank, F.lit(0.5)).otherwise(F.lit(0.0))
 
 

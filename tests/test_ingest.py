@@ -54,6 +54,7 @@ def test_raw_page_to_conformed_rows(spark, tmp_path):
 def test_upsert_keeps_first_insert_time_and_takes_nulls(spark, small_dir):
     stored = read_jobs(spark, small_dir)
     some = stored.limit(3).collect()
+    # Made-up incoming rows: an update with nulls and one new posting.
     incoming = spark.createDataFrame(
         [(some[0].job_id, "New title", None, None, None, None, None, 1, 2, None, None, None,
           datetime(2025, 12, 31), None),
