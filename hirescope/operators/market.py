@@ -340,6 +340,26 @@ def salary_by_experience(jobs: DataFrame) -> DataFrame:
     return stats.orderBy("city", "experience_level")
 
 
+def company_hiring_velocity(jobs: DataFrame, as_of=None, weeks: int = 13) -> DataFrame:
+    """Per company: postings in the last ``weeks`` weeks, in the weeks before, and the change.
+
+    One pass with conditional counts; the scan reads only the two windows.
+    """
+    recent_from, previous_from = cutoff(as_of, 7 * weeks), cutoff(as_of, 14 * weeks)
+    posted = F.col("posted_date")
+    counts = (jobs.filter((posted >= previous_from) & F.col("company").isNotNull())
+              .groupBy("company").agg(
+                  F.count_if(posted >= recent_from).alias("recent_postings"),
+                  F.count_if(posted < recent_from).alias("previous_postings")))
+    recent, previous = F.col("recent_postings"), F.col("previous_postings")
+    return counts.select(
+        "company", "recent_postings", "previous_postings",
+        F.bround(recent / F.lit(weeks), 2).alias("weekly_rate"),
+        (recent - previous).alias("change"),
+        F.when(previous > 0, F.bround(recent / previous - 1, 4)).alias("growth")
+    ).orderBy(recent.desc(), F.col("company").asc())
+
+
 def skill_demand_by_city(jobs: DataFrame, top_n: int = 15) -> DataFrame:
     counts = (exploded_skills(with_city(jobs)).groupBy("city", "skill")
               .agg(F.count(F.lit(1)).alias("count")))

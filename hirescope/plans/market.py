@@ -161,6 +161,12 @@ def run_salary_by_experience(spark: SparkSession, root: str, days=None,
     return M.salary_by_experience(M.filter_recent(_jobs(spark, root), days, as_of))
 
 
+def run_company_hiring_velocity(spark: SparkSession, root: str, as_of=None,
+                                weeks: int = 13) -> DataFrame:
+    """Which companies are hiring faster or slower than in the quarter before."""
+    return M.company_hiring_velocity(_jobs(spark, root), as_of, weeks)
+
+
 def run_skill_demand_by_city(spark: SparkSession, root: str, days=None, top_n: int = 15,
                              as_of=None) -> DataFrame:
     return M.skill_demand_by_city(M.filter_recent(_jobs(spark, root), days, as_of), top_n)
