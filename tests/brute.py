@@ -81,6 +81,48 @@ def r2(x):
     return float(np.round(x, 2))
 
 
+def profile_defaults(p):
+    loc = p["location"] if p["location"] is not None else "Bangalore"
+    return dict(
+        location=loc,
+        skills=p["skills"] if p["skills"] is not None else [],
+        role=p["role"] if p["role"] is not None else "Software Engineer",
+        experience=p["experience"] if p["experience"] is not None else "0-2 years",
+        scope="all" if loc == "" or loc.lower() in ("any", "all locations") else city(loc).lower())
+
+
+def scoped_postings(jobs, profile, as_of=AS_OF):
+    """The recent postings in a profile's scope (with their city in ``_city``)."""
+    recent = [j for j in jobs if j["posted_date"] >= as_of - timedelta(days=30)]
+    for j in recent:
+        j["_city"] = city(j["location"])
+    scope = profile_defaults(profile)["scope"]
+    if scope == "all":
+        return recent
+    return [j for j in recent if j["_city"].lower() in (scope, "remote")]
+
+
+def experience_fit(profile_exp, job_exp):
+    if job_exp == "":
+        return 0.5
+    prange = years(profile_exp)
+    a, b = years(str(job_exp))
+    if prange is None:
+        return 0.5
+    if a <= prange[0] <= b:
+        return 1.0
+    if prange[0] > b:
+        return 0.9
+    return max(0.0, 1 - (a - prange[0]) * 0.2)
+
+
+def location_fit(loc, job_city):
+    low = loc.lower()
+    if loc == "" or low == "any" or low == job_city.lower() or job_city == "Remote":
+        return 1.0
+    return 0.0
+
+
 def recommend(jobs, profiles, mode="range", as_of=AS_OF):
     """jobs, profiles: lists of dicts as read from the tables. Returns rows per profile."""
     recent = [j for j in jobs if j["posted_date"] >= as_of - timedelta(days=30)]
