@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import ingest as I
-from ..session import maybe_broadcast
+from ..session import maybe_broadcast, spread
 from ..sources.pages import page_items, stream_pages
 from ..sources.tables import JOBS, PAGES
 from .store import PartStore
@@ -56,7 +56,7 @@ def ingest_stream(spark: SparkSession, pages_path: str, initial: DataFrame, stat
     versions.write(initial.select(*JOBS.fieldNames()), "v-000000000000-initial")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tagged = flattened.write(I.flatten_postings(page_items(batch), ("fetch_id",)),
+        tagged = flattened.write(I.flatten_postings(page_items(spread(batch)), ("fetch_id",)),
                                  f"b-{batch_id:012d}")
         flat_all = spark.read.parquet(tagged)
         for i, fetch_id in enumerate(_fetch_order(batch)):
@@ -85,7 +85,8 @@ def new_postings_stream(spark: SparkSession, pages_path: str, stored: DataFrame,
         name = f"b-{batch_id:012d}"
         if feed.path_of(name):
             return
-        items = I.conform_jobs(I.flatten_postings(page_items(batch), ("fetched_at",)), as_of)
+        items = I.conform_jobs(I.flatten_postings(page_items(spread(batch)), ("fetched_at",)),
+                               as_of)
         first = I.dedupe_first(items.select(
             "page_id", "position", "job_id", "title", "company", "location", "posted_date",
             F.col("fetched_at").alias("first_seen")), ["page_id", "position"])
