@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..functions import rules
-from ..session import as_of_ts, cutoff, lit_ts
+from ..session import as_of_ts, cutoff, lit_ts, maybe_broadcast
 
 def midpoint() -> Column:
     return (F.col("salary_min") + F.col("salary_max")) / 2
@@ -269,8 +269,15 @@ def location_share(jobs: DataFrame, top: int = 8) -> DataFrame:
 
 
 def latest_jobs(jobs: DataFrame, n: int = 10000) -> DataFrame:
-    """The newest n postings with their position; the sort and limit run as one top-k."""
-    return top_k_ranked(jobs, [F.col("posted_date").desc(), F.col("job_id").asc()], n)
+    """The newest n postings with their position.
+
+    The top-k runs on the narrow (posted_date, job_id) pairs only, so the
+    single task that merges every task's n candidates carries no text; the
+    other columns are joined back for the n winners (broadcast when n is small).
+    """
+    order = [F.col("posted_date").desc(), F.col("job_id").asc()]
+    winners = top_k_ranked(jobs.select("job_id", "posted_date"), order, n)
+    return maybe_broadcast(winners).join(jobs.drop("posted_date"), "job_id")
 
 
 def page_jobs(matches: DataFrame, page: int = 1, limit: int = 20) -> DataFrame:
