@@ -68,3 +68,15 @@ def test_text_similarity_and_market_size(spark, root):
     market = {r.profile_id: (r.scope, r.scoped_jobs, r.text_matches, r.remote_jobs)
               for r in plans.run_profile_market_size(spark, root).collect()}
     assert market == sizes
+
+
+def test_shipped_experience_scores(spark, root):
+    jobs, profiles = _tables(spark, root)
+    want = set()
+    for p in profiles:
+        scoped = brute.scoped_postings(jobs, p)
+        all_blank = all(j["experience"] == "" for j in scoped)
+        for e in {j["experience"] for j in scoped}:
+            want.add((p["profile_id"], e, 0.5 if all_blank else 0.0))
+    got = set(tuple(r) for r in plans.run_experience_scores(spark, root, mode="zero").collect())
+    assert got == want
