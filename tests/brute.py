@@ -203,3 +203,19 @@ def fold_bookmarks(events):
             applied.pop((u, j), None)
     return sorted((u, j, status.get((u, j)) or "interested", applied.get((u, j)))
                   for (u, j) in saved)
+
+
+def role(title, skills):
+    """Role label by the ordered rules, else the capitalized clean title (Python regexes)."""
+    import re
+
+    from hirescope.functions.rules import GRADE_SUFFIX, ROLE_RULES, SENIORITY_PREFIX
+
+    t = (title or "").lower()
+    combined = t + " " + (skills or "").lower()
+    clean = re.sub(GRADE_SUFFIX, "", re.sub(SENIORITY_PREFIX, "", t))
+    for label, words, absent, title_only in ROLE_RULES:
+        text = clean if title_only else combined
+        if any(w in text for w in words) and not any(a in text for a in absent):
+            return label
+    return " ".join(w.capitalize() for w in clean.split()[:4])
