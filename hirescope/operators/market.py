@@ -271,15 +271,32 @@ def location_share(jobs: DataFrame, top: int = 8) -> DataFrame:
 def latest_jobs(jobs: DataFrame, n: int = 10000) -> DataFrame:
     """The newest n postings with their position.
 
-    The top-k runs on the narrow (posted_date, job_id) pairs only, so the
-    single task that merges every task's n candidates carries no text; the
-    other columns are joined back for the n winners (broadcast when n is small).
+    The top-k runs on narrow (posted_date, job_id) pairs from the newest days
+    that hold n postings, so the final merge stays near n rows; the other
+    columns are joined back for the n winners (broadcast when n is small).
     """
     order = [F.col("posted_date").desc(), F.col("job_id").asc()]
-    winners = top_k_ranked(jobs.select("job_id", "posted_date"), order, n)
+    keys = jobs.select("job_id", "posted_date", F.to_date("posted_date").alias("_day"))
+    winners = top_k_ranked(keys.filter(F.col("_day") >= newest_days_cut(keys, n))
+                           .drop("_day"), order, n)
     return maybe_broadcast(winners).join(jobs.drop("posted_date"), "job_id")
 
 
+def newest_days_cut(keys: DataFrame, n: int) -> Column:
+    """The latest UTC day on or after which at least n rows fall (else the earliest day).
+
+    Every one of the n newest rows is dated on or after it, so a top-n over
+    the rows from that day on is exact, and each task hands the final merge
+    at most those rows instead of n rows per task.  The per-day counts are
+    one small aggregate.
+    """
+    per_day = keys.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    running = per_day.withColumn("_from", F.sum("_n").over(
+        Window.orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, 0)))
+    enough = running.filter(F.col("_from") >= n).agg(F.max("_day")).scalar()
+    return F.coalesce(enough, per_day.agg(F.min("_day")).scalar())
+
+
 def page_jobs(matches: DataFrame, page: int = 1, limit: int = 20) -> DataFrame:
     """One 1-based page of the matches, newest first, with the total and page count."""
     order = [F.col("posted_date").desc(), F.col("job_id").asc()]

@@ -51,3 +51,12 @@ def test_dedupe_ignores_partitioning(spark, odd_dir):
     conformed = I.conform_jobs(I.flatten_postings(page_items(pages)), AS_OF)
     assert (_rows(I.dedupe_last(conformed.repartition(1)))
             == _rows(I.dedupe_last(conformed.repartition(6, "job_id"))))
+
+
+@pytest.mark.parametrize("n", [1, 7, 50, 299, 300, 301])
+def test_latest_jobs_equals_a_plain_sort(spark, small_dir, n):
+    jobs = read_jobs(spark, small_dir)
+    rows = sorted(jobs.select("job_id", "posted_date").collect(),
+                  key=lambda r: (-r.posted_date.timestamp(), r.job_id))[:n]
+    got = M.latest_jobs(jobs, n).orderBy("rank").collect()
+    assert [(r.rank, r.job_id) for r in got] == [(i + 1, r.job_id) for i, r in enumerate(rows)]
