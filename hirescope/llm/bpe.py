@@ -28,7 +28,7 @@ from hirescope.llm.store import small_batches
 # How byte-level vocabularies split text into words before merging.
 WORD_SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Encoded words that a Python worker remembers before it starts afresh.
+# Encoded words that a Python worker remembers before it forgets all but the latest.
 REMEMBERED_WORDS = 500_000
 # Characters of text whose words form one trie.
 GROUP_CHARACTERS = 500_000
@@ -42,7 +42,7 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-def _by_length(texts: list[str]) -> Iterator[list[str]]:
+def by_length(texts: list[str]) -> Iterator[list[str]]:
     """Runs of texts that are split into words at the same time."""
     group, size = [], 0
     for text in texts:
@@ -134,11 +134,11 @@ class TrieTokenizer:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        for group in _by_length(texts):
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words.clear()
+        for group in by_length(texts):
             pieces = [list(self.split(text)) for text in group]
             words = set().union(*(words for text in pieces for special, words in text if not special))
+            if len(self.words) > REMEMBERED_WORDS:
+                self.words = {word: self.words[word] for word in words if word in self.words}
             self.learn(words.difference(self.words))
             for text in pieces:
                 yield b"".join(

@@ -12,6 +12,7 @@ then the data bytes.  The lowest 64-bit number stands for a null key.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -22,16 +23,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hirescope.llm.bpe import default_tokenizer
+from hirescope.llm.bpe import by_length, default_tokenizer
 from hirescope.llm.files import attempt_file, new_folder, open_input, open_output
 from hirescope.llm.store import BATCH_ROWS, saved, small_batches
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 NULL_KEY = -(1 << 63)
-# Encoded words that a Python worker remembers before it starts afresh.
+# Words given to the tokenizer in one text.
+TOGETHER = 2000
+# Encoded words that a Python worker remembers before it forgets all but the latest.
 REMEMBERED_WORDS = 500_000
 
+_MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
+_END_MARKS = re.compile(rb"(?<=[a-z0-9])[.,!?;:]+(?=[ \n]|$)")
 _LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)], np.uint8)
 
 
@@ -49,9 +54,10 @@ def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The values that ``pack`` was given."""
     lengths = _LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    out = np.zeros((count, 4), np.uint8)
-    out[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
-    return out.view("<u4").reshape(-1)
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    # Four bytes from every position; what belongs to the next value is masked out.
+    words = np.ndarray(len(data), "<u4", data + bytes(3), strides=(1,))
+    return words[starts] & _MASKS[lengths]
 
 
 @lru_cache
@@ -65,26 +71,50 @@ def _tokenizer(spec: str) -> Tokenizer:
 _words: dict[bytes, bytes] = {}
 
 
-def _encoded(spec: Broadcast, end: int) -> Callable:
-    """Encode texts word by word.
+def split_words(text: str) -> list[bytes]:
+    """Pieces of a text that are encoded independently of each other.
 
-    The vocabulary drops white space and merges nothing across it, so the ids of a text
-    are those of its words in order.
+    The vocabulary drops white space and merges nothing across it, ignores case, and always
+    parts a letter or digit from the full stops and commas after it.
     """
+    data = text.encode()
+    return (data if b"<|" in data else _END_MARKS.sub(rb" \g<0>", data.lower())).split()
+
+
+def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids, encoded together with a special token between them."""
+    special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
+    mark = next(iter(special))
+    plain = [word.decode() for word in words]
+    for word in filter(lambda word: any(token in word for token in special), plain):
+        yield word.encode(), np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    plain = [word for word in plain if not any(token in word for token in special)]
+    for at in range(0, len(plain), TOGETHER):
+        part = plain[at:at + TOGETHER]
+        ids = np.array(tokenizer.encode_batch_fast([mark.join(part)], add_special_tokens=False)[0].ids, "<u4")
+        ends = [*np.flatnonzero(ids == special[mark]).tolist(), len(ids)]
+        data, start = ids.tobytes(), 0
+        for word, end in zip(part, ends, strict=True):
+            yield word.encode(), data[4 * start:4 * end]
+            start = end + 1
+
+
+def _encoded(spec: Broadcast, end: int) -> Callable:
+    """Encode texts word by word, each distinct word once."""
     last = np.array([end], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        global _words
         tokenizer = _tokenizer(spec.value)
         for batch in batches:
             ids = []
-            for text in batch["text"]:
+            for group in by_length([text or "" for text in batch["text"]]):
+                texts = [split_words(text) for text in group]
+                seen = set().union(*texts)
                 if len(_words) > REMEMBERED_WORDS:
-                    _words.clear()
-                words = (text or "").encode().split()
-                fresh = list(set(words).difference(_words))
-                found = tokenizer.encode_batch([w.decode() for w in fresh], add_special_tokens=False)
-                _words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, found))
-                ids.append(b"".join(map(_words.__getitem__, words)) + last)
+                    _words = {word: _words[word] for word in seen if word in _words}
+                _words.update(encode_words(tokenizer, list(seen.difference(_words))))
+                ids += [b"".join(map(_words.__getitem__, words)) + last for words in texts]
             yield pd.DataFrame({"key": batch["key"], "ids": ids})
 
     return encode
