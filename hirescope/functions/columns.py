@@ -159,8 +159,11 @@ def round2(x: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """ISO 8601 date-time text to a timestamp; offsets convert to UTC, none means UTC."""
-    return text.try_cast("timestamp")
+    """ISO 8601 date-time text to a timestamp; offsets convert to UTC, none means UTC.
+
+    Text without a full date gives null: a bare time would otherwise mean today.
+    """
+    return F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), text.try_cast("timestamp"))
 
 
 def text_tokens(text: Column, stop_words=rules.STOP_WORDS) -> Column:

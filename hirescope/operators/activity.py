@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from ..session import maybe_broadcast
 
 PAIR = ["user_id", "job_id"]
 PAIR_FIELDS = ["last_save", "last_remove", "last_status", "last_applied"]
@@ -61,7 +60,7 @@ def merge_clear_summaries(rows: DataFrame) -> DataFrame:
 
 
 def state_from_summaries(pairs: DataFrame, clears: DataFrame) -> DataFrame:
-    state = pairs.join(maybe_broadcast(clears), "user_id", "left")
+    state = pairs.join(clears, "user_id", "left")
     saved = (_after(F.col("last_save"), F.col("last_remove"))
              & _after(F.col("last_save"), F.col("last_clear")))
     status_key = F.struct(F.col("last_status.ts"), F.col("last_status.event_id"))

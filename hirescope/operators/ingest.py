@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..functions import rules
-from ..session import as_of_ts, cutoff, lit_ts, maybe_broadcast
+from ..session import as_of_ts, cutoff, lit_ts
 from ..sources.tables import DATA_COLUMNS, JOB_COLUMNS
 
 KEY_COLUMNS = ["page_id", "position"]
@@ -111,11 +111,11 @@ def upsert_jobs(stored: DataFrame, incoming: DataFrame, as_of=None) -> DataFrame
     """
     now = lit_ts(as_of_ts(as_of))
     incoming = incoming.select("job_id", *DATA_COLUMNS)
-    ids = maybe_broadcast(incoming.select("job_id"))
+    ids = incoming.select("job_id")
     kept = stored.join(ids, "job_id", "left_anti")
     existing = stored.join(ids, "job_id", "inner").select(
         "job_id", F.col("created_at").alias("_stored_created"), F.lit(True).alias("_present"))
-    updated = (incoming.join(maybe_broadcast(existing), "job_id", "left")
+    updated = (incoming.join(existing, "job_id", "left")
                .withColumn("created_at", F.when(F.col("_present"), F.col("_stored_created"))
                            .otherwise(now))
                .select(*JOB_COLUMNS))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..functions import rules
-from ..session import as_of_ts, cutoff, lit_ts, maybe_broadcast
+from ..session import as_of_ts, cutoff, lit_ts
 
 def midpoint() -> Column:
     return (F.col("salary_min") + F.col("salary_max")) / 2
@@ -279,7 +279,7 @@ def latest_jobs(jobs: DataFrame, n: int = 10000) -> DataFrame:
     keys = jobs.select("job_id", "posted_date", F.to_date("posted_date").alias("_day"))
     winners = top_k_ranked(keys.filter(F.col("_day") >= newest_days_cut(keys, n))
                            .drop("_day"), order, n)
-    return maybe_broadcast(winners).join(jobs.drop("posted_date"), "job_id")
+    return winners.join(jobs.drop("posted_date"), "job_id")
 
 
 def newest_days_cut(keys: DataFrame, n: int) -> Column:

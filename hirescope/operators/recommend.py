@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..functions import rules
-from ..session import checkpointed, maybe_broadcast, spread
+from ..session import checkpointed, spread
 from .market import filter_recent, ranked_within
 from .textindex import (TextIndex, fit_and_save, fit_text_index, job_terms, term_counts,
                         unit_weights)
@@ -146,7 +146,7 @@ def cosines(queries: DataFrame, index: TextIndex) -> DataFrame:
     with map-side partial aggregation.
     """
     q = query_weights(queries, index.vocabulary).withColumnRenamed("weight", "_qw")
-    joined = maybe_broadcast(q).join(index.weights, ["scope", "term"])
+    joined = q.join(index.weights, ["scope", "term"])
     dots = joined.groupBy("qid", "job_id").agg(
         F.sum(F.col("_qw") * F.col("weight")).alias("_dot"))
     scale = 10.0 ** COSINE_PLACES
@@ -237,11 +237,11 @@ def recommend(profiles: DataFrame, corpus: DataFrame, index: TextIndex,
     """
     attrs = scoped_attributes(index.postings, corpus, mode)
     ids = signatures_of(profiles)
-    sigs = maybe_broadcast(ids.signatures)
+    sigs = ids.signatures
     order = [F.col("match_score").desc(), F.col("job_id").asc()]
 
     text = (cosines(ids.queries, index).join(sigs, "qid")
-            .join(maybe_broadcast(attrs), ["scope", "job_id"]))
+            .join(attrs, ["scope", "job_id"]))
     text = ranked_within(text.select("sid", "job_id", "cosine", *_scores(F.col("cosine"), mode)),
                          ["sid"], order, rules.MAX_TOP_N, "_r")
 
@@ -268,13 +268,13 @@ def recommend(profiles: DataFrame, corpus: DataFrame, index: TextIndex,
 
 def candidate_scopes(profiles: DataFrame, members: DataFrame) -> DataFrame:
     """(profile_id, scope, job_id) for every posting in each profile's scope."""
-    side = maybe_broadcast(profiles.select("profile_id", "scope"))
+    side = profiles.select("profile_id", "scope")
     return side.join(members, "scope").select("profile_id", "scope", "job_id")
 
 
 def text_similarity(profiles: DataFrame, index: TextIndex) -> DataFrame:
     ids = signatures_of(profiles)
-    side = maybe_broadcast(ids.profiles.select("profile_id", "qid"))
+    side = ids.profiles.select("profile_id", "qid")
     return side.join(cosines(ids.queries, index), "qid").select("profile_id", "job_id", "cosine")
 
 
@@ -284,13 +284,13 @@ def experience_scores(profiles: DataFrame, members: DataFrame, corpus: DataFrame
     attrs = scoped_attributes(members, corpus, mode)
     cols = ["scope", "experience", "exp_blank", "exp_min", "exp_max"]
     texts = attrs.select(*cols, *(["all_blank"] if mode == "zero" else [])).distinct()
-    joined = maybe_broadcast(profiles.select("profile_id", "scope", "p_key")).join(texts, "scope")
+    joined = profiles.select("profile_id", "scope", "p_key").join(texts, "scope")
     return joined.select("profile_id", "experience", experience_part(mode).alias("score"))
 
 
 def location_scores(profiles: DataFrame, members: DataFrame, corpus: DataFrame) -> DataFrame:
     cities = scoped_attributes(members, corpus, "range").select("scope", "city").distinct()
-    joined = maybe_broadcast(profiles.select("profile_id", "scope", "loc_key")).join(
+    joined = profiles.select("profile_id", "scope", "loc_key").join(
         cities, "scope")
     return joined.select("profile_id", "city",
                          location_score(F.col("loc_key"), F.col("city")).alias("score"))

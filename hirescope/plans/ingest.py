@@ -7,8 +7,10 @@ table it read, and returns that version read back.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from ..sources import snapshots as SN
 from ..sources.pages import page_items, read_pages
 from ..sources.tables import PUBLIC_COLUMNS, read_jobs, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 READ_SNAPSHOT_COLUMNS = ["row_no", "job_id", "title", "company", "skills", "location",
                          "experience", "salary", "salary_min", "salary_max", "description",
                          "posted_date", "url", "category"]
@@ -129,8 +133,8 @@ def load_with_fallback(stored_reader, snapshot_reader, days: int | None = 30,
         if not recent.isEmpty():
             return (recent.withColumn("salary_min", F.col("salary_min").cast("double"))
                     .withColumn("salary_max", F.col("salary_max").cast("double")))
-    except Exception:
-        pass
+    except (PySparkException, OSError) as error:
+        log.warning("the stored table cannot be read, using the newest snapshot: %s", error)
     snapshot = SN.typed_snapshot(snapshot_reader())
     if days:
         snapshot = snapshot.filter(F.col("posted_date") >= cutoff(as_of, days))
@@ -174,8 +178,8 @@ def refresh(spark: SparkSession, pages: DataFrame, stored: DataFrame, work: str,
     Items are flattened (tagged once and written), then conformed; blank ids
     are quarantined; the last arrival per id wins; if any item survives,
     expired stored rows are dropped; the batch is upserted.  The new table
-    version, the batch, the rejects, a CSV snapshot of the batch and the
-    refitted text index are all written under ``work``.
+    version, the batch, the rejects, a CSV snapshot of the batch, the
+    refitted text index and the audit counts are all written under ``work``.
     """
     items = page_items(pages)
     flat_path = f"{work}/flattened"
@@ -216,6 +220,9 @@ def refresh(spark: SparkSession, pages: DataFrame, stored: DataFrame, work: str,
         expired.cast("long").alias("expired"),
         n(table).cast("long").alias("stored_after"),
         last_snapshot.alias("last_snapshot_at"))
+    audit_path = f"{work}/audit"
+    audit.write.parquet(audit_path)
+    audit = spark.read.parquet(audit_path)
     return RefreshResult(table, table_path_, batch_path, rejected_path, snapshot_path,
                          index_path, audit)
 

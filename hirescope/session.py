@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
-# A side of a join is broadcast only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def builder(app: str = "hirescope", master: str | None = None) -> SparkSession.Builder:
     """A session builder with the settings the jobs expect."""
@@ -101,13 +98,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
-
-
-def small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether a side is proven small enough to broadcast: at most ``limit`` rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked; else a normal shuffle join."""
-    return F.broadcast(df) if small_enough(df, limit) else df

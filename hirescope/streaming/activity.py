@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import activity as A
-from ..session import maybe_broadcast
 from ..sources.tables import BOOKMARKS, MESSAGES
 from .postings import run_available
 from .store import PartStore
@@ -43,7 +42,7 @@ def saved_state_stream(spark: SparkSession, events_path: str, state: str,
     def merged(previous: DataFrame | None, batch: DataFrame, keys: list[str], merge):
         if previous is None:
             return batch
-        touched = maybe_broadcast(batch.select(*keys).distinct())
+        touched = batch.select(*keys).distinct()
         both = previous.join(touched, keys, "left_semi").unionByName(batch)
         return previous.join(touched, keys, "left_anti").unionByName(merge(both))
 
@@ -80,7 +79,7 @@ def intent_counts_stream(spark: SparkSession, messages_path: str, state: str,
         if versions.path_of(name):
             return
         tagged = A.tag_intent(batch).select(F.to_date("ts").alias("date"), "intent")
-        touched = maybe_broadcast(tagged.distinct())
+        touched = tagged.distinct()
         messages = log.read(MESSAGES).withColumn("date", F.to_date("ts"))
         fresh = A.intent_counts(A.tag_intent(messages.join(
             touched.select("date").distinct(), "date", "left_semi"))).join(

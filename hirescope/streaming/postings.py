@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import ingest as I
-from ..session import maybe_broadcast, spread
+from ..session import spread
 from ..sources.pages import page_items, stream_pages
 from ..sources.tables import JOBS, PAGES
 from .store import PartStore
@@ -117,7 +117,7 @@ def fetch_quality_stream(spark: SparkSession, pages_path: str, state: str,
         if reports.path_of(name):
             return
         touched = batch.select("fetch_id").distinct()
-        pages = log.read(PAGES).join(maybe_broadcast(touched), "fetch_id", "left_semi")
+        pages = log.read(PAGES).join(touched, "fetch_id", "left_semi")
         fresh = I.fetch_quality(pages, page_items(pages))
         previous = reports.latest(fresh.schema)
         current = fresh if previous is None else previous.join(

@@ -149,3 +149,20 @@ def test_fallback_reads_the_snapshot_when_the_table_is_empty(spark, small_dir):
 
     assert plans.load_with_fallback(broken, lambda: SN.latest_snapshot_rows(rows),
                                     days=None).count() == got.count()
+
+
+def test_dates_need_a_full_date(spark):
+    texts = ["12:30", "2025", "2025-12-01T10:00:00+05:30", "2025-12-01", "NaT", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    from hirescope.functions.columns import parse_timestamp
+
+    parsed = rows.select("i", parse_timestamp(F.col("text")).cast("string").alias("ts")).orderBy("i").collect()
+    assert [row.ts for row in parsed] == [None, None, "2025-12-01 04:30:00", "2025-12-01 00:00:00", None, None]
+
+
+def test_refresh_writes_its_audit(spark, small_dir):
+    result = plans._refresh(spark, small_dir)
+    audit = result.audit.first()
+    assert audit.stored_after == result.table.count()
+    assert audit.fetched == audit.rejected + audit.duplicates + audit.saved
+    assert result.audit.inputFiles()
