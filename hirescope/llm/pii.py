@@ -70,7 +70,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """Data of a fixed format as ``(start, kind, end)``, in order; the kind indexes ``KINDS``."""
     found = [(start, 0, end) for start, end in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = m[0].translate(_PUNCTUATION)
