@@ -8,7 +8,7 @@ transform; writing a new table version is the caller's job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
@@ -137,6 +137,44 @@ def apply_batch(stored: DataFrame, incoming: DataFrame, as_of=None,
     return upsert_jobs(survivors, incoming, as_of)
 
 
+def apply_runs(stored: DataFrame, items: DataFrame, runs: DataFrame, as_of=None,
+               days: int = rules.RETENTION_DAYS) -> DataFrame:
+    """The stored table after several refresh runs, as if applied one after another.
+
+    ``items`` are conformed items with ``fetch_id`` and arrival key; ``runs`` gives pages of
+    each ``fetch_id`` as ``first_page``, and runs apply in order of the smallest.  A row past
+    retention lasts until the next run that holds items, so an id survives from its latest
+    such gap on: it shows its latest row, and the ``created_at`` of its first row since the
+    gap or, without one, of its stored row.
+    """
+    order = runs.groupBy(F.col("fetch_id").alias("of_run")).agg(F.min("first_page").alias("first"))
+    placed = items.join(order, F.col("fetch_id").eqNullSafe(F.col("of_run"))).withColumn(
+        "run", F.struct("first", "of_run"))
+    last_run = placed.agg(F.max("run")).scalar()
+    value = F.struct(*[F.col(c) for c in JOB_COLUMNS])
+    sent = placed.groupBy("job_id", "run").agg(
+        F.max_by(value, F.struct(*[F.col(c) for c in KEY_COLUMNS])).alias("row"))
+    expired = (F.col("row.posted_date") < cutoff(as_of, days)) & (F.col("run") < last_run)
+    sent = (sent.withColumn("expired", expired)
+            .withColumn("gap", F.max(F.when(F.col("expired"), F.col("run")))
+                        .over(Window.partitionBy("job_id"))))
+    current = (sent.filter(F.col("gap").isNull() | (F.col("run") > F.col("gap")))
+               .groupBy("job_id").agg(F.max_by("row", "run").alias("row"),
+                                      F.min_by("row.created_at", "run").alias("created"),
+                                      F.max("gap").isNull().alias("unbroken")))
+
+    survivors = stored.filter(last_run.isNull() | F.col("posted_date").isNull()
+                              | (F.col("posted_date") >= cutoff(as_of, days)))
+    known = survivors.select("job_id", F.col("created_at").alias("stored_created"),
+                             F.lit(True).alias("present"))
+    created = F.when(F.col("present") & F.col("unbroken"), F.col("stored_created")
+                     ).otherwise(F.col("created"))
+    updated = current.join(known, "job_id", "left").select(
+        *[(created if c == "created_at" else F.col(f"row.{c}")).alias(c) for c in JOB_COLUMNS])
+    kept = survivors.join(items.select("job_id"), "job_id", "left_anti")
+    return kept.select(*JOB_COLUMNS).unionByName(updated)
+
+
 def fetch_quality(pages: DataFrame, items: DataFrame) -> DataFrame:
     """Per refresh run: page and item counts of blank, padded, undated, incomplete, repeated."""
     page_counts = pages.groupBy("fetch_id").agg(

@@ -24,6 +24,11 @@ NEW_POSTINGS = T.StructType([
     T.StructField("company", T.StringType()), T.StructField("location", T.StringType()),
     T.StructField("posted_date", T.TimestampType()),
     T.StructField("first_seen", T.TimestampType())])
+ARRIVAL_KEY = [T.StructField("page_id", T.LongType()), T.StructField("position", T.IntegerType())]
+FIRST_ARRIVALS = T.StructType([*NEW_POSTINGS.fields, *ARRIVAL_KEY])
+ARRIVALS = T.StructType([*JOBS.fields, T.StructField("fetch_id", T.LongType()), *ARRIVAL_KEY])
+RUNS = T.StructType([T.StructField("fetch_id", T.LongType()),
+                     T.StructField("first_page", T.LongType())])
 
 
 def run_available(stream: DataFrame, apply, checkpoint: str) -> None:
@@ -33,70 +38,64 @@ def run_available(stream: DataFrame, apply, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _fetch_order(batch: DataFrame) -> list[int]:
-    """The refresh runs of a micro-batch in order of their first page (a handful of ids)."""
-    firsts = batch.groupBy("fetch_id").agg(F.min("page_id").alias("first"))
-    return [r.fetch_id for r in firsts.orderBy("first").collect()]
-
-
 def ingest_stream(spark: SparkSession, pages_path: str, initial: DataFrame, state: str,
                   as_of=None, fmt: str = "parquet", files_per_batch: int | None = None
                   ) -> DataFrame:
     """Apply landed pages to the stored table one refresh run at a time.
 
-    ``initial`` is the stored table at the start.  A micro-batch's items are
-    tagged once and written as a part; then each run in it is applied as a
-    whole refresh (reject blank ids, last arrival wins, expire when the run
-    has a surviving item, upsert), and each resulting table version is a new
-    part.  Returns the newest version.
+    ``initial`` is the stored table at the start.  Every micro-batch adds its items, with
+    their run and arrival key, to a log; the table is then folded from the start table and
+    the whole log.  How the pages of a run are split into files and micro-batches therefore
+    does not matter, and neither does their order of landing.  Items without an id are kept
+    aside as rejects.  Returns the newest table version.
     """
-    versions = PartStore(spark, f"{state}/postings")
+    start = PartStore(spark, f"{state}/start")
     flattened = PartStore(spark, f"{state}/flattened")
     rejects = PartStore(spark, f"{state}/rejected")
-    versions.write(initial.select(*JOBS.fieldNames()), "v-000000000000-initial")
+    items = PartStore(spark, f"{state}/items")
+    runs = PartStore(spark, f"{state}/runs")
+    versions = PartStore(spark, f"{state}/postings")
+    start.write(initial.select(*JOBS.fieldNames()), "initial")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tagged = flattened.write(I.flatten_postings(page_items(spread(batch)), ("fetch_id",)),
-                                 f"b-{batch_id:012d}")
-        flat_all = spark.read.parquet(tagged)
-        for i, fetch_id in enumerate(_fetch_order(batch)):
-            name = f"v-{batch_id + 1:012d}-{i:06d}"
-            if versions.path_of(name):
-                continue
-            flat = flat_all.filter(F.col("fetch_id") == fetch_id).drop("fetch_id")
-            rejects.write(I.rejected_items(flat), name)
-            incoming = I.dedupe_last(I.conform_jobs(flat, as_of))
-            stored = versions.latest(JOBS)
-            versions.write(I.apply_batch(stored, incoming, as_of), name)
+        name = f"b-{batch_id:012d}"
+        runs.write(batch.groupBy("fetch_id").agg(F.min("page_id").alias("first_page")), name)
+        flat = spark.read.parquet(flattened.write(
+            I.flatten_postings(page_items(spread(batch)), ("fetch_id",)), name))
+        rejects.write(I.rejected_items(flat), name)
+        items.write(I.conform_jobs(flat, as_of).select(*ARRIVALS.fieldNames()), name)
 
     run_available(stream_pages(spark, pages_path, fmt, files_per_batch), apply,
                   f"{state}/checkpoint")
+    stored, done = start.latest(JOBS), items.names()
+    if not done:
+        return stored
+    versions.write(I.apply_runs(stored, items.read(ARRIVALS), runs.read(RUNS), as_of), done[-1])
     return versions.latest(JOBS)
 
 
 def new_postings_stream(spark: SparkSession, pages_path: str, stored: DataFrame, state: str,
                         as_of=None, fmt: str = "parquet", files_per_batch: int | None = None
                         ) -> DataFrame:
-    """Append each posting id the first time it is fetched, if it was not stored at start."""
+    """Posting ids that were not stored at the start, each as it was first fetched.
+
+    A micro-batch appends the first arrival of each of its new ids with the arrival key.
+    The feed shows the earliest of them, so a page that lands late still counts as first.
+    """
     feed = PartStore(spark, f"{state}/new-postings")
     known = stored.select("job_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        name = f"b-{batch_id:012d}"
-        if feed.path_of(name):
-            return
         items = I.conform_jobs(I.flatten_postings(page_items(spread(batch)), ("fetched_at",)),
-                               as_of)
-        first = I.dedupe_first(items.select(
-            "page_id", "position", "job_id", "title", "company", "location", "posted_date",
-            F.col("fetched_at").alias("first_seen")), ["page_id", "position"])
-        emitted = feed.read(NEW_POSTINGS).select("job_id")
-        fresh = first.join(known, "job_id", "left_anti").join(emitted, "job_id", "left_anti")
-        feed.write(fresh.select(*NEW_POSTINGS.fieldNames()), name)
+                               as_of).withColumnRenamed("fetched_at", "first_seen")
+        first = I.dedupe_first(items.select(*NEW_POSTINGS.fieldNames(), *I.KEY_COLUMNS,
+                                            F.struct(*I.KEY_COLUMNS).alias("arrival")), I.KEY_COLUMNS)
+        feed.write(first.join(known, "job_id", "left_anti")
+                   .select(*NEW_POSTINGS.fieldNames(), "arrival.*"), f"b-{batch_id:012d}")
 
     run_available(stream_pages(spark, pages_path, fmt, files_per_batch), apply,
                   f"{state}/checkpoint")
-    return feed.read(NEW_POSTINGS)
+    return I.dedupe_first(feed.read(FIRST_ARRIVALS), I.KEY_COLUMNS)
 
 
 def fetch_quality_stream(spark: SparkSession, pages_path: str, state: str,

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import os
 import random
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.operators import activity as A
 from hirescope.operators import ingest as I
 from hirescope.session import fresh_dir
 from hirescope.sources.pages import page_items
-from hirescope.sources.tables import read_jobs, read_table
+from hirescope.sources.tables import JOBS, PAGES, read_jobs, read_table
 from hirescope.streaming.activity import intent_counts_stream, saved_state_stream
 from hirescope.streaming.postings import fetch_quality_stream, ingest_stream, new_postings_stream
 from hirescope.streaming.store import PartStore
@@ -81,6 +83,45 @@ def test_ingest_stream_with_all_runs_in_one_batch(spark, small_dir, tmp_path):
     assert _table(got) == _sequential(spark, small_dir, chunks)
 
 
+def _overlapping_runs(spark) -> pa.Table:
+    """Two runs whose pages arrive in turns; made up for the test.  Run 1 has pages 1 and 4."""
+    new, old = "2025-12-30T00:00:00Z", "2025-01-01T00:00:00Z"
+    pages = [(1, 1, [("gone", "a", old), ("A", "first", new), ("D", "old", old)]),
+             (2, 2, [("kept", "b", old), ("A", "third", new), ("C", "early", new)]),
+             (3, 2, [("D", "back", new), ("E", "early", new)]),
+             (4, 1, [("A", "second", new), ("B", "x", new), ("C", "late", new), ("E", "late", new),
+                     (" ", "blank", new)])]
+    seen = datetime(2025, 12, 31, tzinfo=timezone.utc)
+    return spark.createDataFrame(
+        [{"page_id": page, "fetch_id": run, "fetched_at": seen,
+          "results": [{"id": i, "title": t, "created": c} for i, t, c in items]}
+         for page, run, items in pages], PAGES).toArrow()
+
+
+@pytest.mark.parametrize("order, files_per_batch", [
+    ([[0, 1, 2, 3]], None), ([[0], [1], [2], [3]], 1), ([[3], [2], [1], [0]], 1),
+    ([[0, 3], [1, 2]], 1)])
+def test_streams_do_not_depend_on_how_pages_land(spark, small_dir, tmp_path, order, files_per_batch):
+    pages = _overlapping_runs(spark)
+    _land([pages.take(rows) for rows in order], tmp_path / "pages")
+    before, recent = datetime(2025, 11, 1), datetime(2025, 12, 1)
+    blank = {"title": "stored", "posted_date": recent, "created_at": before}
+    stored = spark.createDataFrame(
+        [blank | {"job_id": i} for i in "ADS"]
+        + [blank | {"job_id": "T", "posted_date": datetime(2025, 1, 1)}], JOBS)
+    got = ingest_stream(spark, str(tmp_path / "pages"), stored, fresh_dir(spark, "landing-test"),
+                        files_per_batch=files_per_batch)
+    rows = {r.job_id: (r.title, r.created) for r in got.select(
+        "job_id", "title", F.date_format("created_at", "yyyy-MM-dd").alias("created")).collect()}
+    new = "2026-01-01"
+    assert rows == {"S": ("stored", "2025-11-01"), "A": ("third", "2025-11-01"), "B": ("x", new),
+                    "C": ("early", new), "D": ("back", new), "E": ("early", new), "kept": ("b", new)}
+    feed = new_postings_stream(spark, str(tmp_path / "pages"), stored, fresh_dir(spark, "landing-test"),
+                               files_per_batch=files_per_batch).collect()
+    assert sorted((r.job_id, r.title) for r in feed) == [
+        ("B", "x"), ("C", "early"), ("E", "early"), ("gone", "a"), ("kept", "b")]
+
+
 def _shuffled_chunks(table: pa.Table, n: int, seed: int = 7) -> list[pa.Table]:
     idx = list(range(table.num_rows))
     random.Random(seed).shuffle(idx)
