@@ -105,6 +105,19 @@ def test_snapshot_round_trip(spark, odd_dir):
         assert r.posted_date == s.posted_date
 
 
+def test_second_snapshot_of_a_day_replaces_the_first(spark, small_dir):
+    folder = fresh_dir(spark, "snapshots-test")
+    jobs = read_jobs(spark, small_dir)
+    day = datetime(2025, 12, 31, tzinfo=timezone.utc)
+    paths = [SN.write_snapshot(jobs.limit(n), folder, day) for n in (5, 7)]
+    found = SN.list_snapshots(spark, folder)
+    assert [s.name for s in found] == ["jobs_2025_12_31"] * 2
+    assert sum(s.retired for s in found) == 1
+    newest = SN.latest_snapshot(spark, folder)
+    assert newest.path.endswith(paths[1])
+    assert SN.read_snapshot_text(spark, newest.path).count() == 7
+
+
 def test_newer_snapshot_retires_older(spark, small_dir):
     folder = fresh_dir(spark, "snapshots-test")
     jobs = read_jobs(spark, small_dir)
