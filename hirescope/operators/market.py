@@ -412,6 +412,45 @@ def skill_salary(jobs: DataFrame) -> DataFrame:
                         "avg_salary", "skill", None)
 
 
+def skill_cooccurrence(jobs: DataFrame) -> DataFrame:
+    """How many postings list both skills of each pair; pairs form within one posting only."""
+    skills = F.sort_array(F.array_distinct(C.skill_tokens(F.col("skills"))))
+    first = jobs.select(skills.alias("skills")).select(
+        "skills", F.posexplode("skills").alias("place", "skill_a"))
+    later = F.slice("skills", F.col("place") + 2, F.size("skills"))
+    return (first.select("skill_a", F.explode(later).alias("skill_b"))
+            .groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("job_count"))
+            .orderBy(F.desc("job_count"), "skill_a", "skill_b"))
+
+
+def reposts(jobs: DataFrame, days: int = 30) -> DataFrame:
+    """Postings listed again under a new id at most ``days`` days after the one before.
+
+    Postings belong together when company, title and location are equal but for case and
+    outer white space.  Each repost names the one before it, the posting that began its
+    unbroken chain, and its place in that chain.
+    """
+    parts = ["company", "title", "location"]
+    rows = jobs.select("job_id", *parts, "posted_date", *[
+        F.lower(C.strip_ws(F.col(c))).alias(f"same_{c}") for c in parts])
+    rows = rows.filter((F.col("same_company") != "unknown") & (F.col("same_company") != "")
+                       & (F.col("same_title") != "") & (F.col("same_location") != ""))
+    group = Window.partitionBy(*[f"same_{c}" for c in parts]).orderBy("posted_date", "job_id")
+    gap = F.col("posted_date") - F.col("previous_posted_date")
+    fresh = ~F.coalesce(gap <= F.make_dt_interval(F.lit(days)), F.lit(False))
+    chained = (rows.withColumns({
+        "previous_job_id": F.lag("job_id").over(group),
+        "previous_posted_date": F.lag("posted_date").over(group),
+        "place": F.row_number().over(group)})
+        .withColumn("start", F.when(fresh, F.struct("place", "job_id")))
+        .withColumn("origin", F.last("start", ignorenulls=True).over(
+            group.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return chained.filter(F.col("start").isNull()).select(
+        "job_id", *parts, "posted_date", "previous_job_id", "previous_posted_date",
+        F.col("origin.job_id").alias("original_job_id"),
+        (F.col("place") - F.col("origin.place")).cast("long").alias("repost_no"))
+
+
 def experience_by_role(jobs: DataFrame) -> DataFrame:
     return (with_role(jobs).filter(F.col("experience").isNotNull())
             .groupBy("role", F.col("experience").alias("experience_level"))

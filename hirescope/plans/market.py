@@ -177,6 +177,14 @@ def run_daily_postings_by_city(spark: SparkSession, root: str, days: int = 30,
     return M.daily_postings_by_city(_jobs(spark, root), days, as_of)
 
 
+def run_skill_cooccurrence(spark: SparkSession, root: str, days=None, as_of=None) -> DataFrame:
+    return M.skill_cooccurrence(M.filter_recent(_jobs(spark, root), days, as_of))
+
+
+def run_repost_detection(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    return M.reposts(_jobs(spark, root), days)
+
+
 def run_skill_salary(spark: SparkSession, root: str, days=None, as_of=None) -> DataFrame:
     return M.skill_salary(M.filter_recent(_jobs(spark, root), days, as_of))
 
