@@ -50,12 +50,23 @@ def run_flatten_postings(spark: SparkSession, root: str) -> DataFrame:
     return I.flatten_postings(_items(spark, root))
 
 
-def run_conform_jobs(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def _conformed(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return I.conform_jobs(I.flatten_postings(_items(spark, root)), as_of)
 
 
+def run_conform_jobs(spark: SparkSession, root: str, as_of=None,
+                     rejected_path: str | None = None) -> DataFrame:
+    """Storable rows of the landed pages.
+
+    Items without an id are written to ``rejected_path``, by default a fresh folder.
+    """
+    rejected = I.rejected_items(I.flatten_postings(_items(spark, root)))
+    rejected.write.parquet(rejected_path or fresh_dir(spark, "rejected-items"))
+    return _conformed(spark, root, as_of)
+
+
 def run_dedupe_jobs(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return I.dedupe_last(run_conform_jobs(spark, root, as_of))
+    return I.dedupe_last(_conformed(spark, root, as_of))
 
 
 def run_new_jobs(spark: SparkSession, root: str, as_of=None) -> DataFrame:

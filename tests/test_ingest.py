@@ -105,6 +105,14 @@ def test_snapshot_round_trip(spark, odd_dir):
         assert r.posted_date == s.posted_date
 
 
+def test_items_without_an_id_are_kept_aside(spark, odd_dir):
+    path = fresh_dir(spark, "rejected-test")
+    kept = plans.run_conform_jobs(spark, odd_dir, rejected_path=path).count()
+    rejected = [r.job_id for r in spark.read.parquet(path).collect()]
+    assert rejected and not any((job_id or "").strip() for job_id in rejected)
+    assert kept + len(rejected) == plans.run_read_posting_pages(spark, odd_dir).count()
+
+
 def test_second_snapshot_of_a_day_replaces_the_first(spark, small_dir):
     folder = fresh_dir(spark, "snapshots-test")
     jobs = read_jobs(spark, small_dir)
