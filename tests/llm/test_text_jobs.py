@@ -98,6 +98,11 @@ TEXTS = ["mail a.b@c.example.org, or a@b@c.de now", "ip 10.0.0.255 not 10.0.0.25
          "é password=b7db7aa4a5fcc78305 end", "password=88395838205801c04", None, "", "level: 5 is fine"]
 
 
+def test_addresses_with_many_leading_zeros():
+    zeros = "0" * 5000
+    assert base_spans(f"{zeros}.1.2.{zeros}7") == [(0, 1, 10006)]
+
+
 def test_fixed_formats():
     found = [[(KINDS[k], text[a:b]) for a, k, b in base_spans(text)] for text in TEXTS[:4]]
     assert found == [
