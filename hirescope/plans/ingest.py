@@ -8,11 +8,13 @@ table it read, and returns that version read back.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import columns as C
 from ..functions import rules
@@ -22,7 +24,8 @@ from ..operators.market import filter_recent
 from ..session import cutoff, fresh_dir, use_utc
 from ..sources import snapshots as SN
 from ..sources.pages import page_items, read_pages
-from ..sources.tables import PUBLIC_COLUMNS, read_jobs, read_table, table_path
+from ..sources.tables import JOBS, PUBLIC_COLUMNS, read_jobs, read_table, table_path
+from ..streaming.store import PartStore
 
 log = logging.getLogger(__name__)
 
@@ -179,18 +182,21 @@ class RefreshResult:
     rejected_path: str
     snapshot_path: str
     index_path: str
+    audit_path: str
     audit: DataFrame
 
 
 def refresh(spark: SparkSession, pages: DataFrame, stored: DataFrame, work: str,
-            as_of=None, snapshots: DataFrame | None = None) -> RefreshResult:
+            as_of=None, snapshots: DataFrame | None = None,
+            snapshot_folder: str | None = None) -> RefreshResult:
     """One whole refresh of the stored table from a set of landed pages.
 
     Items are flattened (tagged once and written), then conformed; blank ids
     are quarantined; the last arrival per id wins; if any item survives,
     expired stored rows are dropped; the batch is upserted.  The new table
     version, the batch, the rejects, a CSV snapshot of the batch, the
-    refitted text index and the audit counts are all written under ``work``.
+    refitted text index and the audit counts are all written under ``work``, the
+    snapshot under ``snapshot_folder`` if one is given.
     """
     items = page_items(pages)
     flat_path = f"{work}/flattened"
@@ -206,7 +212,7 @@ def refresh(spark: SparkSession, pages: DataFrame, stored: DataFrame, work: str,
     table_path_ = f"{work}/postings"
     table = write_version(I.apply_batch(stored, batch, as_of), table_path_)
 
-    snapshot_path = SN.write_snapshot(batch, f"{work}/snapshots", as_of)
+    snapshot_path = SN.write_snapshot(batch, snapshot_folder or f"{work}/snapshots", as_of)
 
     recent = filter_recent(batch, rules.RECENT_DAYS, as_of)
     corpus = recent if not recent.isEmpty() else batch
@@ -235,18 +241,51 @@ def refresh(spark: SparkSession, pages: DataFrame, stored: DataFrame, work: str,
     audit.write.parquet(audit_path)
     audit = spark.read.parquet(audit_path)
     return RefreshResult(table, table_path_, batch_path, rejected_path, snapshot_path,
-                         index_path, audit)
+                         index_path, audit_path, audit)
 
 
-def _refresh(spark: SparkSession, root: str, as_of=None) -> RefreshResult:
+PUBLISHED = T.StructType([T.StructField("postings", T.StringType()),
+                          T.StructField("text_index", T.StringType()),
+                          T.StructField("audit", T.StringType())])
+
+
+def current_version(spark: SparkSession, home: str) -> Row | None:
+    """Paths of the newest published refresh of ``home``: postings, text index and audit."""
+    newest = PartStore(spark, f"{home}/published").latest(PUBLISHED)
+    return newest.first() if newest else None
+
+
+def refresh_current(spark: SparkSession, pages: DataFrame, initial: DataFrame, home: str,
+                    as_of=None, snapshots: DataFrame | None = None) -> RefreshResult:
+    """Refresh the current table of ``home`` and publish the result as the next current one.
+
+    The first refresh starts from ``initial``.  A refresh is published only when all its
+    tables are complete, so a failed one leaves the current table as it was.  Run one refresh
+    of a ``home`` at a time.
+    """
+    published = PartStore(spark, f"{home}/published")
+    number, current = len(published.names()), current_version(spark, home)
+    stored = initial if current is None else spark.read.schema(JOBS).parquet(current.postings)
+    result = refresh(spark, pages, stored, f"{home}/refresh-{uuid.uuid4().hex}", as_of, snapshots,
+                     f"{home}/snapshots")
+    published.write(spark.createDataFrame(
+        [(result.table_path, result.index_path, result.audit_path)], PUBLISHED), f"v-{number:012d}")
+    return result
+
+
+def _refresh(spark: SparkSession, root: str, as_of=None, home: str | None = None) -> RefreshResult:
     use_utc(spark)
     pages = read_pages(spark, table_path(root, "fetched_pages"))
-    return refresh(spark, pages, read_jobs(spark, root), fresh_dir(spark, "refresh"), as_of,
-                   read_table(spark, root, "job_snapshots"))
+    return refresh_current(spark, pages, read_jobs(spark, root), home or fresh_dir(spark, "postings"),
+                           as_of, read_table(spark, root, "job_snapshots"))
 
 
-def run_refresh_jobs(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return _refresh(spark, root, as_of).table
+def run_refresh_jobs(spark: SparkSession, root: str, as_of=None, home: str | None = None) -> DataFrame:
+    """The postings table after a refresh from the landed pages.
+
+    With the same ``home`` folder, each refresh builds on the one before.
+    """
+    return _refresh(spark, root, as_of, home).table
 
 
 def run_ingest_audit(spark: SparkSession, root: str, as_of=None) -> DataFrame:

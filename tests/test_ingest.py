@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from hirescope.operators import ingest as I
@@ -187,3 +188,28 @@ def test_refresh_writes_its_audit(spark, small_dir):
     assert audit.stored_after == result.table.count()
     assert audit.fetched == audit.rejected + audit.duplicates + audit.saved
     assert result.audit.inputFiles()
+
+
+def test_each_refresh_builds_on_the_one_before(spark, small_dir):
+    home = fresh_dir(spark, "home-test")
+    pages = read_pages(spark, f"{small_dir}/fetched_pages.parquet")
+    initial = read_jobs(spark, small_dir)
+    as_of = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    oldest = F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 90 DAYS")
+    fresh = {r.job_id for r in initial.where(F.col("posted_date").isNull() | (F.col("posted_date") >= oldest)).collect()}
+    want = {r.job_id: r for r in initial.collect() if r.job_id in fresh}
+    for part in (0, 1):
+        own = pages.where(F.col("page_id") % 2 == part)
+        result = plans.refresh_current(spark, own, initial, home, as_of)
+        items = I.conform_jobs(I.flatten_postings(page_items(own)), as_of)
+        sent = items.withColumn("old", F.col("posted_date") < oldest).orderBy("page_id", "position").collect()
+        # Old rows of the first refresh go when the second one saves something.
+        want = {i: r for i, r in want.items() if not getattr(r, "old", False)}
+        batch = {r.job_id: r for r in sent}
+        created = {i: want[i].created_at if i in want else batch[i].created_at for i in batch}
+        want |= {i: Row(**r.asDict() | {"created_at": created[i]}) for i, r in batch.items()}
+        assert sorted(map(repr, result.table.select(*JOB_COLUMNS).collect())) == sorted(
+            repr(Row(**{c: r[c] for c in JOB_COLUMNS})) for r in want.values())
+    current = plans.current_version(spark, home)
+    assert current.postings == result.table_path
+    assert [s.retired for s in SN.list_snapshots(spark, f"{home}/snapshots")].count(False) == 1
