@@ -5,8 +5,8 @@ found in too large a share of a host's distinct documents is boilerplate and is
 removed; a document that loses most of its words that way is depleted and is
 rejected, as is one that is too short or that keeps repeating itself.
 
-Copies of one document must not turn its lines into boilerplate, so documents are
-told apart by a word sketch that copies and near copies nearly always share.
+Copies of one document must not turn its lines into boilerplate, so documents with
+the same normalised text count once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hirescope.llm.store import saved, small_batches
-from hirescope.llm.words import mixed, windows, word_hashes
+from hirescope.llm.words import windows, word_hashes
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -39,7 +39,7 @@ _UNCOUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _DIGIT = re.compile(rb"[0-9]")
 
 _MEASURED = ("row_key long, host string, n_words long, word_chars long, n_symbols long, "
-             "n_dup_lines long, n_repeat_words long, sketch long, lines array<long>, "
+             "n_dup_lines long, n_repeat_words long, content long, lines array<long>, "
              "line_words array<int>")
 
 
@@ -56,7 +56,7 @@ def repeated_words(hashes: np.ndarray, width: int = REPEAT_WINDOW) -> int:
 
 
 def line_hash(line: bytes) -> int:
-    """Signed 64-bit hash of a line in its normalised form."""
+    """Signed 64-bit hash of a line, or a whole text, in its normalised form."""
     return xxhash.xxh3_64_intdigest(_DIGIT.sub(b"0", b" ".join(line.lower().split()))) - (1 << 63)
 
 
@@ -70,7 +70,7 @@ def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows.append((
                 key, host, len(hashes), len(data.translate(None, _UNCOUNTED)),
                 len(data) - len(data.translate(None, _SYMBOLS)), len(full) - len(set(full)),
-                repeated_words(hashes), int(mixed(hashes).min().view(np.int64)) if len(hashes) else 0,
+                repeated_words(hashes), line_hash(data),
                 [line_hash(line) for line in full],
                 [len(line.split()) for line in full]))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _MEASURED.split(", ")])
@@ -101,13 +101,13 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source",
                      .withColumn("host", F.coalesce("host", F.lit("")))
                      .dropDuplicates(["row_key"]), "document-figures")
 
-    lines = measured.select("row_key", "host", "sketch",
+    lines = measured.select("row_key", "host", "content",
                             F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-    lines = lines.select("row_key", "host", "sketch", F.col("line.lines").alias("line"),
+    lines = lines.select("row_key", "host", "content", F.col("line.lines").alias("line"),
                          F.col("line.line_words").alias("words"))
     hosts = measured.groupBy(F.col("host").alias("of_host")).agg(
-        F.countDistinct("sketch").alias("host_documents"))
-    common = (lines.groupBy("host", "line").agg(F.countDistinct("sketch").alias("documents"))
+        F.countDistinct("content").alias("host_documents"))
+    common = (lines.groupBy("host", "line").agg(F.countDistinct("content").alias("documents"))
               .where(F.col("documents") >= line_documents)
               .join(hosts, F.col("host") == F.col("of_host"))
               .where(F.col("documents") > line_share * F.col("host_documents"))
@@ -121,7 +121,7 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source",
 
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    judged = (measured.drop("lines", "line_words", "sketch", "host")
+    judged = (measured.drop("lines", "line_words", "content", "host")
               .join(removed, F.col("row_key") == F.col("of_row"), "left").drop("of_row")
               .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("long"))
               .withColumn("base_failed", base_failed)

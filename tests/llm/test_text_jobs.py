@@ -86,6 +86,22 @@ def test_common_lines_go_and_depleted_documents_are_rejected(spark):
     assert texts[0] == rows[0][1].split("\n")[0] and menu in texts[301] and texts[200] == copied
 
 
+def test_pages_that_are_mostly_one_menu_are_told_apart(spark):
+    rng = random.Random(5)
+    menu = prose(rng, 100)
+    docs = table(spark, [(i, f"{menu}\n{prose(rng, 10)}", "site") for i in range(100)])
+    verdicts = judge_documents(docs).collect()
+    assert {(row.removed_words, row.kept) for row in verdicts} == {(100, False)}
+
+
+def test_rare_lines_of_a_large_host_stay(spark):
+    rng = random.Random(6)
+    letters = str.maketrans("0123456789", "abcdefghij")  # texts that differ in digits only count as one
+    rows = [(i, prose(rng, 12).translate(letters) + ("\nall rights reserved" if i < 120 else ""), "site")
+            for i in range(3000)]
+    assert judge_documents(table(spark, rows)).where("removed_words > 0 or not kept").count() == 0
+
+
 def test_word_figures(spark):
     text = "a b c d e x\r\na b c d e\n\n#é\x85é|\n#é\x85é|"
     row = judge_documents(table(spark, [(1, text, "s")])).first()
