@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -33,11 +34,17 @@ MAGIC = b"\x1f\x8b\x08"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record_id(key: int) -> str:
-    return f"<urn:page:{key}>"
+def record_id(key: int | None) -> str:
+    """A page's record id; a page without a key gets one of its own."""
+    return f"<urn:uuid:{uuid.uuid4()}>" if key is None else f"<urn:page:{key}>"
 
 
-def record_bytes(key: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def page_key(record: str | None) -> int | None:
+    """The key in a record id, if it has one."""
+    return int(record[len("<urn:page:"):-1]) if record and record.startswith("<urn:page:") else None
+
+
+def record_bytes(key: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One gzip member holding a response, or a revisit of another page's response."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -62,12 +69,11 @@ def parse_record(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     full = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
-    refers_to = fields.get("WARC-Refers-To")
-    return {"page": int(fields["WARC-Record-ID"][len("<urn:page:"):-1]),
+    return {"page": page_key(fields["WARC-Record-ID"]),
             "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
             "payload_bytes": int(full["Content-Length"]),
             "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"][len("sha1:"):]).hex(),
-            "refers_to": int(refers_to[len("<urn:page:"):-1]) if refers_to else None,
+            "refers_to": page_key(fields.get("WARC-Refers-To")),
             "payload": payload if fields["WARC-Type"] == "response" else None}
 
 
@@ -139,7 +145,7 @@ def _written(folder: str) -> Callable:
         for batch in batches:
             for key, url, payload, refers_to in zip(batch["page"], batch["url"], batch["html"], batch["refers_to"]):
                 out = out or open_output(name)
-                record = record_bytes(int(key), url, (payload or "").encode(),
+                record = record_bytes(None if pd.isna(key) else int(key), url, (payload or "").encode(),
                                       None if pd.isna(refers_to) else int(refers_to))
                 out.write(record)
                 size += len(record)
@@ -155,13 +161,11 @@ def write_archives(pages: DataFrame, key: str = "page_id", url: str = "url", htm
 
     ``key`` is a whole number.  Null pages have an empty payload.  Of equal payloads of at
     least ``MIN_REVISIT_BYTES`` bytes, the page with the largest key is stored and the
-    others refer to it; a repeated key is stored each time.  Rows without a key cannot be
-    addressed and are rejected with an error.
+    others refer to it; a repeated key is stored each time.  Pages without a key get a
+    generated record id; no page refers to them.
     """
     small_batches(pages.sparkSession)
-    rows = pages.select(F.when(F.col(key).isNull(), F.raise_error(F.lit("a page has no key")).cast("long"))
-                        .otherwise(F.col(key).cast("long")).alias("page"), F.col(url).alias("url"),
-                        F.col(html).alias("html"))
+    rows = pages.select(F.col(key).cast("long").alias("page"), F.col(url).alias("url"), F.col(html).alias("html"))
     digest = F.sha1(F.col("html").cast("binary"))
     repeated = saved(
         rows.where(F.octet_length("html") >= MIN_REVISIT_BYTES).groupBy(digest.alias("of_digest"))
@@ -169,12 +173,15 @@ def write_archives(pages: DataFrame, key: str = "page_id", url: str = "url", htm
         .drop("pages"), "repeated-payloads")
     placed = (rows.withColumn("digest", digest)
               .join(repeated, (F.col("digest") == F.col("of_digest")), "left")
-              .select("page", "url", "html", F.when(F.col("stored") != F.col("page"), F.col("stored")).alias("refers_to")))
+              .select(F.col("page").cast("string").alias("page"), "url", "html",
+                      F.when(~F.col("stored").eqNullSafe(F.col("page")), F.col("stored"))
+                      .cast("string").alias("refers_to")))
     return saved(placed.mapInPandas(_written(new_folder(pages.sparkSession, "archives")),
                                     "file string, size long"), "archive-list")
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # As objects, keys may be null and stay exact.
     columns = ["page", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
     for batch in batches:
         for name, start, end in zip(batch["file"], batch["start"], batch["end"]):
@@ -184,9 +191,9 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     rows.append(parse_record(record))
                     held += len(record)
                     if held > READ_BYTES:
-                        yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                        yield pd.DataFrame(rows, columns=columns, dtype=object)
                         rows, held = [], 0
-                yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=columns, dtype=object)
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:

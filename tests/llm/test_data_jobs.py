@@ -137,3 +137,13 @@ def test_archives_hold_equal_payloads_once(spark):
     assert found[1].payload_bytes == 1200 and found[4].payload_bytes == 0
     empty = write_archives(spark.createDataFrame([], "page_id long, url string, html string"))
     assert read_archives(empty).count() == 0
+
+
+def test_pages_without_a_key_are_archived(spark):
+    long, key = "x" * 2000, 2**60 + 1
+    rows = [(None, "u", long), (key, "u", long), (None, "u", "short"), (None, None, None), (None, "u", "y" * 2000),
+            (None, "u", "y" * 2000)]
+    archives = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    found = [(row.page, row.payload_bytes, row.refers_to) for row in read_archives(archives).collect()]
+    assert sorted(found, key=str) == sorted([(None, 2000, key), (key, 2000, None), (None, 5, None), (None, 0, None),
+                                             (None, 2000, None), (None, 2000, None)], key=str)
