@@ -247,11 +247,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
 def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
                             width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents with one of each near-duplicate group left, with all their columns."""
-    kept = (near_duplicates(docs, text, key, width, similarity).where("kept")
-            .select(F.col(key).alias("kept_key")).distinct())
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).cast("long").alias("row_key"))
-    return rows.join(kept, F.col("row_key").eqNullSafe(F.col("kept_key")), "left_semi").select("row.*")
+    """The documents with one of each near-duplicate group left, with all their columns.
+
+    The smallest key stays.  Repeated rows count once, whatever their key.  Rows without a
+    key form groups of their own.
+    """
+    row_key = F.xxhash64(F.col(key), F.col(text), F.length(text))
+    narrow = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), row_key.alias("row_key"))
+    groups = near_duplicates(narrow, "text", "row_key", width, similarity).select(
+        F.col("row_key").alias("of_row"), F.col("component_id").alias("group")).distinct()
+    kept = (narrow.select("id", "row_key").join(groups, F.col("row_key") == F.col("of_row"))
+            .groupBy("group", F.col("id").isNull()).agg(F.min(F.struct("id", "row_key"))["row_key"].alias("kept_key")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key.alias("row_key"))
+    return (rows.join(kept, F.col("row_key") == F.col("kept_key"), "left_semi")
+            .dropDuplicates(["row_key"]).select("row.*"))
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

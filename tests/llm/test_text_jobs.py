@@ -66,6 +66,15 @@ def test_one_document_of_each_group_stays_whole(spark):
     assert {row.doc_id for row in kept.collect()} == {1, 2, None}
 
 
+def test_repeated_rows_and_rows_without_a_key_stay_once(spark):
+    rng = random.Random(7)
+    text, other, third = (prose(rng, 80) for _ in range(3))
+    docs = table(spark, [(1, text, "a"), (1, text, "a"), (2, text, "a"), (1, other, "a"),
+                         (None, third, "a"), (None, third, "a"), (None, third + " end", "a")])
+    kept = sorted((str(row.doc_id), row.text[:80]) for row in without_near_duplicates(docs).collect())
+    assert kept == sorted([("1", text[:80]), ("1", other[:80]), ("None", third[:80])])
+
+
 def test_common_lines_go_and_depleted_documents_are_rejected(spark):
     rng = random.Random(3)
     menu = "home news sport weather 12 about imprint contact privacy terms of use"
