@@ -2,11 +2,11 @@
 
 Emails, IP addresses, card and phone numbers are found by format.  These and strings
 shaped like random keys are the seeds of a search for identifiers without a fixed format.
-Where a value follows a label ("password=", "token: ") or a long code starts with a fixed
-prefix, that context is a lexical pattern.  Patterns and values form a graph over the whole
-corpus: a pattern is as good as the share of its distinct values that are known, a value as
-good as its best pattern, in turns.  Values of patterns that come out well are personal data
-too, whatever they look like.
+The surroundings of a value are lexical patterns: a label ("password=", "token: "), the fixed
+prefix of a long code, or the words before and after it.  Patterns and values form a graph
+over the whole corpus: a pattern is as good as the share of its distinct values that are
+known, a value as good as its best pattern.  Values of good patterns are personal data too,
+whatever they look like, and lead to further patterns, until no more are found.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,14 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hirescope.llm.store import saved, small_batches
+from hirescope.llm.words import REMEMBERED_WORDS, mixed
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret")
-# Turns of scoring patterns by values and values by patterns.
-TURNS = 3
-# A pattern is trusted with this score and this many distinct seed values.
+# A pattern is trusted with this score and this many distinct known values.
 MIN_SCORE = 0.8
 MIN_SEEDS = 4
+# Words whose patterns a task holds at once.
+HELD_WORDS = 50_000
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -37,14 +39,22 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _PUNCTUATION = str.maketrans("", "", " ().+-")
 
-_LABEL = re.compile(r"""([A-Za-z][A-Za-z0-9_-]{0,40})[ ]?([=:])[ ]?["']?([^\s"']+)""")
+# The value is only looked at, so that labels inside it are found too.
+_LABEL = re.compile(r"""(?<![A-Za-z0-9_-])([A-Za-z][A-Za-z0-9_-]{0,40})["']?[ ]?([=:])(?=[ ]?["']?([^\s"']+))""")
 _CODE = re.compile(r"(?<![A-Za-z0-9])([A-Z]{4})[A-Z0-9]{12,}(?![A-Za-z0-9])")
 _KEY = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 _SWITCH = re.compile(r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
 
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
+_WORD = re.compile(r"\S+")
+# Numbers written in groups count as one word.
+_GAP = re.compile(r"([0-9)]) (?=[0-9(])")
+_EDGES = "\"'.,;:!?()[]{}<>"
+
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 _FOUND = (f"row_key long, base {_SPANS}, "
-          "contexts array<struct<pattern:string,value:bigint,seed:int,start:int,end:int>>")
+          "contexts array<struct<pattern:bigint,value:bigint,seed:int,start:int,end:int>>, "
+          "around array<struct<pattern:bigint,value:bigint,seed:int>>")
 
 
 def luhn(digits: str) -> bool:
@@ -88,8 +98,17 @@ def looks_random(value: str) -> bool:
     return _KEY.fullmatch(value) is not None and len(_SWITCH.findall(value)) >= 4
 
 
-def contexts(text: str, base: list[tuple[int, int, int]]) -> list[tuple[str, int, int | None, int, int]]:
-    """Values in labelled or prefixed contexts: pattern, value hash, seed kind, start, end."""
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
+def _value(text: str) -> int:
+    """Hash of a value; groups of digits may be joined already."""
+    return _hash(text.replace(" ", "_"))
+
+
+def contexts(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int | None, int, int]]:
+    """Values in labelled or prefixed contexts: pattern, value, seed kind, start, end."""
     known = {start: (kind, end) for start, kind, end in base}
     places = [(f"{m[1].lower()}{m[2]}", m.start(3), m.end(3)) for m in _LABEL.finditer(text)] if (
         "=" in text or ":" in text) else []
@@ -102,10 +121,55 @@ def contexts(text: str, base: list[tuple[int, int, int]]) -> list[tuple[str, int
             end = start + len(text[start:end].rstrip(".,;:!?)"))
             seed = len(BASE_KINDS) if looks_random(text[start:end]) else None
         if end > start:
-            out.append((pattern, xxhash.xxh3_64_intdigest(text[start:end]) - (1 << 63), seed, start, end))
+            out.append((_hash(pattern), _value(text[start:end]), seed, start, end))
     return out
 
 
+class _Remembered(dict):
+    """Hashes of words without the punctuation around them."""
+
+    def __init__(self, lower: bool) -> None:
+        self.lower = lower
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        bare = word.strip(_EDGES) or word
+        self[word] = value = _hash(bare.lower() if self.lower else bare)
+        return value
+
+
+_values, _neighbours = _Remembered(False), _Remembered(True)
+
+
+def surroundings(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Value of each word, and its patterns: the words next to it, alone and in pairs.
+
+    A pattern that would reach beyond the text is 0.
+    """
+    n = len(words)
+    near = np.zeros(n + 4, np.int64)
+    near[2:n + 2] = np.fromiter(map(_neighbours.__getitem__, words), np.int64, n)
+    near = near.view(np.uint64)
+    second, first, after, last = near[:n], near[1:n + 1], near[3:n + 3], near[4:]
+    patterns = np.stack([
+        np.where((a != 0) & (b != 0), mixed(mixed(a + np.uint64(form)) + b), np.uint64(0))
+        for form, (a, b) in enumerate(((first, first), (after, after), (second, first), (first, after), (after, last)), 1)])
+    return np.fromiter(map(_values.__getitem__, words), np.int64, n), patterns.view(np.int64)
+
+
+def seed_surroundings(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Patterns of words around each seed: pattern, value, seed kind."""
+    seeds = {_value(m[0]): len(BASE_KINDS) for m in _RANDOM.finditer(text) if looks_random(m[0])}
+    seeds |= {_value(text[start:end]): kind for start, kind, end in base}
+    if not seeds:
+        return []
+    values, patterns = surroundings(_GAP.sub(r"\1_", text).split())
+    return [(int(pattern), int(values[at]), seeds[int(values[at])])
+            for at in np.flatnonzero(np.isin(values, np.fromiter(seeds, np.int64)))
+            for pattern in patterns[:, at] if pattern]
+
+
 def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -113,32 +177,107 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             base = base_spans(text or "")
             rows.append((key, [dict(zip(("start", "kind", "end"), s)) for s in base],
                          [dict(zip(("pattern", "value", "seed", "start", "end"), c))
-                          for c in contexts(text or "", base)]))
-        yield pd.DataFrame(rows, columns=["row_key", "base", "contexts"])
+                          for c in contexts(text or "", base)],
+                         [dict(zip(("pattern", "value", "seed"), c)) for c in seed_surroundings(text or "", base)]))
+        yield pd.DataFrame(rows, columns=["row_key", "base", "contexts", "around"])
 
 
-def trusted_patterns(seen: DataFrame, turns: int = TURNS, min_score: float = MIN_SCORE,
-                     min_seeds: int = MIN_SEEDS) -> DataFrame:
-    """Patterns that nearly always hold personal data, with the kind of most of their seeds.
+def _joined(parts: list[tuple[np.ndarray, ...]], names: tuple[str, ...]) -> pd.DataFrame:
+    return pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, zip(*parts))})
 
-    ``seen`` has ``pattern``, ``value`` and ``seed`` (a kind, or null).
+
+def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every word with each of its patterns."""
+    parts, held = [], 0
+    for batch in batches:
+        for text in batch["text"]:
+            values, patterns = surroundings(_GAP.sub(r"\1_", text or "").split())
+            parts.append((patterns.ravel(), np.tile(values, len(patterns))))
+            held += len(values)
+            if held > HELD_WORDS:
+                yield _joined(parts, ("pattern", "value"))
+                parts, held = [], 0
+    if parts:
+        yield _joined(parts, ("pattern", "value"))
+
+
+def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every word's place with each of its patterns."""
+    names, parts, held = ("row_key", "pattern", "start", "end"), [], 0
+    for batch in batches:
+        for key, text in zip(batch["row_key"], batch["text"]):
+            found = list(_WORD.finditer(_GAP.sub(r"\1_", text or "")))
+            words = [m[0] for m in found]
+            _, patterns = surroundings(words)
+            starts = np.array([m.end() - len(w.lstrip(_EDGES)) for m, w in zip(found, words)], np.int32)
+            ends = np.array([m.start() + len(w.rstrip(_EDGES)) for m, w in zip(found, words)], np.int32)
+            bare = starts < ends
+            patterns = patterns[:, bare]
+            parts.append((np.full(patterns.size, key, np.int64), patterns.ravel(),
+                          np.tile(starts[bare], len(patterns)), np.tile(ends[bare], len(patterns))))
+            held += len(words)
+            if held > HELD_WORDS:
+                yield _joined(parts, names)
+                parts, held = [], 0
+    if parts:
+        yield _joined(parts, names)
+
+
+def trusted_patterns(edges: DataFrame, min_score: float = MIN_SCORE,
+                     min_seeds: int = MIN_SEEDS) -> tuple[DataFrame, DataFrame]:
+    """Patterns that nearly always hold personal data, and all values known in the end.
+
+    ``edges`` has distinct pairs of ``pattern`` and ``value`` with the ``seed`` kind of the
+    value, or null.  Values of trusted patterns support further patterns, until no pattern is
+    added.  Returns ``(of_pattern, trust, kind)`` and ``(value, score, kind)``.
     """
-    edges = saved(seen.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-values")
-    seeds = (edges.where("seed is not null").groupBy("pattern", "seed").count()
-             .groupBy(F.col("pattern").alias("of_pattern"))
-             .agg(F.sum("count").alias("seeds"), F.max(F.struct("count", "seed"))["seed"].alias("kind"))
-             .where(F.col("seeds") >= min_seeds))
-    known = F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0)
-    values = edges.groupBy("value").agg(F.max(known).alias("score"))
-    for turn in range(turns):
-        patterns = saved(edges.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("trust")),
-                         "pattern-scores")
-        if turn < turns - 1:
-            values = saved(edges.join(patterns, "pattern").groupBy("value").agg(
-                F.max(F.greatest(known, F.when(F.col("trust") >= min_score, F.col("trust")).otherwise(0.0)))
-                .alias("score")), "value-scores")
-    return (patterns.where(F.col("trust") >= min_score)
-            .join(seeds, F.col("pattern") == F.col("of_pattern")).select("of_pattern", "kind"))
+    shaped = edges.where("seed is not null").groupBy("value").agg(
+        F.lit(1.0).alias("score"), F.max("seed").alias("kind"))
+    values, before = saved(shaped, "known-values"), 0
+    while True:
+        kinds = edges.join(values, "value", "left").groupBy("pattern", "kind").agg(
+            F.count("*").alias("n"), F.sum(F.coalesce("score", F.lit(0.0))).alias("score"))
+        known = F.col("kind").isNotNull()
+        patterns = saved(
+            kinds.groupBy(F.col("pattern").alias("of_pattern"))
+            .agg((F.sum("score") / F.sum("n")).alias("trust"), F.sum(F.when(known, F.col("n"))).alias("support"),
+                 F.max(F.when(known, F.struct("n", "kind")))["kind"].alias("kind"))
+            .where((F.col("trust") >= min_score) & (F.col("support") >= min_seeds)).drop("support"),
+            "trusted-patterns")
+        count = patterns.count()
+        if count == before:
+            return patterns, values
+        before = count
+        found = edges.join(patterns, F.col("pattern") == F.col("of_pattern")).select(
+            "value", F.col("trust").alias("score"), "kind")
+        values = saved(shaped.union(found).groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"))
+                       .select("value", "best.*"), "known-values")
+
+
+def _word_patterns(texts: DataFrame, found: DataFrame, labelled: DataFrame,
+                   min_seeds: int = MIN_SEEDS) -> DataFrame:
+    """Trusted patterns, once those of words around known values are in the graph too."""
+    pairs = texts.select("text").mapInPandas(_pairs, "pattern long, value long").where("pattern != 0")
+    around = saved(found.select(F.explode("around").alias("a")).select("a.*")
+                   .groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "seed-surroundings")
+    shaped = saved(around.groupBy("value").agg(F.max("seed").alias("seed")), "seed-values")
+    edges, support, scanned, looked_up = labelled, around.select("pattern", "value"), None, shaped.select("value")
+    while True:
+        patterns, values = trusted_patterns(edges)
+        fresh = saved(values.select("value").join(looked_up, "value", "left_anti"), "new-values")
+        if fresh.isEmpty() and scanned is not None:
+            return patterns
+        if not fresh.isEmpty():
+            support = saved(support.union(pairs.join(fresh, "value").select("pattern", "value")).distinct(),
+                            "known-surroundings")
+            looked_up = looked_up.union(fresh)
+        wanted = support.groupBy("pattern").count().where(F.col("count") >= min_seeds).select("pattern")
+        wanted = saved(wanted if scanned is None else wanted.join(scanned, "pattern", "left_anti"), "new-patterns")
+        if wanted.isEmpty():
+            return patterns
+        scanned = wanted if scanned is None else scanned.union(wanted)
+        more = pairs.join(wanted, "pattern").distinct().join(shaped, "value", "left").select("pattern", "value", "seed")
+        edges = edges.union(saved(more, "pattern-values"))
 
 
 def _listed(spans: Column) -> Column:
@@ -164,14 +303,22 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), _row_key(text, key).alias("row_key"))
     found = saved(rows.select("row_key", "text").mapInPandas(_find, _FOUND).dropDuplicates(["row_key"]),
                   "personal-data")
-    seen = found.select("row_key", "base", F.explode("contexts").alias("context")).select(
-        "row_key", "base", "context.*")
-    patterns = saved(trusted_patterns(seen), "trusted-patterns")
-    clear = ~F.exists("base", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
-    more = (seen.where(clear).join(patterns, F.col("pattern") == F.col("of_pattern"))
+    seen = found.select("row_key", F.explode("contexts").alias("context")).select("row_key", "context.*")
+    labelled = saved(seen.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "label-values")
+    patterns = _word_patterns(rows, found, labelled)
+    places = rows.select("row_key", "text").mapInPandas(_places, "row_key long, pattern long, start int, end int")
+    more = (seen.select("row_key", "pattern", "start", "end").union(places.select("row_key", "pattern", "start", "end"))
+            .join(patterns, F.col("pattern") == F.col("of_pattern"))
+            .groupBy("row_key", "start", "end").agg(F.max(F.struct("trust", "kind"))["kind"].alias("kind"))
             .groupBy(F.col("row_key").alias("of_row"))
-            .agg(F.collect_set(F.struct("start", "kind", "end")).alias("more")))
-    spans = F.sort_array(F.concat("base", F.coalesce("more", F.array().cast(_SPANS))))
+            .agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")))
+    more = F.coalesce("more", F.array().cast(_SPANS)), more
+    clear = F.filter(more[0], lambda m: ~F.exists(
+        F.col("base"), lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
+    outer = F.filter(clear, lambda m: ~F.exists(clear, lambda o: (o["start"] <= m["start"]) & (m["end"] <= o["end"]) & (
+        o["end"] - o["start"] > m["end"] - m["start"])))
+    spans = F.sort_array(F.concat("base", outer))
+    more = more[1]
     complete = found.join(more, F.col("row_key") == F.col("of_row"), "left").select(
         F.col("row_key").alias("of_row"), "base", spans.alias("spans"))
     return (rows.select(F.col("key").alias(key), "row_key")

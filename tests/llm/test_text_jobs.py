@@ -152,6 +152,22 @@ def test_contexts_reveal_values_without_a_format(spark):
     assert texts[5] == "password=<SECRET>" and texts[3] == "call <PHONE>. or +12" and texts[6] is None
 
 
+def test_values_lead_to_further_contexts(spark):
+    rng = random.Random(8)  # all keys, names and numbers here are invented
+    keys = ["".join(rng.choice("a1b2c3d4") for _ in range(18)) for _ in range(240)]
+    plain = [f"plain{word}" for word in "abcdefghij"]
+    rows = [(i, f"password={value}", "s") for i, value in enumerate(keys[:200] + plain)]
+    rows += [(300 + i, f"passwd: {value}", "s") for i, value in enumerate([*plain, "unseen"])]
+    rows += [(400 + i, f"{prose(rng, 5)} passport number {value} {prose(rng, 5)}", "s")
+             for i, value in enumerate([*keys[200:], "X1234567"])]
+    rows += [(500, '{"passwd": "unseen"}', "s"), (501, "config: password=inner", "s")]
+    texts = {i: text for i, text, _ in rows}
+    found = {row.doc_id: [texts[row.doc_id][s.start:s.end] for s in row.spans]
+             for row in find_personal_data(table(spark, rows)).where("doc_id >= 300").collect()}
+    assert found[310] == found[500] == ["unseen"]
+    assert found[440] == ["X1234567"] and found[501] == ["inner"]
+
+
 @pytest.mark.parametrize("documents", [1, 400])
 def test_mix_reaches_its_targets(spark, documents):
     rng = random.Random(5)
