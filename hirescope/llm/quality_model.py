@@ -67,7 +67,7 @@ def text_features(text: str | None) -> np.ndarray:
 def _featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({"good": batch["good"], "place": batch["place"],
-                            "features": [text_features(text) for text in batch["text"]]})
+                            "features": [text_features(text).tobytes() for text in batch["text"]]})
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,7 +75,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros((2, 1 << FEATURE_BITS), np.int64)
     for batch in batches:
         for good, features in zip(batch["good"], batch["features"]):
-            counts[int(good), features] += 1
+            counts[int(good), np.frombuffer(features, np.int32)] += 1
     used = np.flatnonzero(counts.any(axis=0))
     yield pd.DataFrame({"feature": used, "bad_rows": counts[0, used], "good_rows": counts[1, used]})
 
@@ -93,18 +93,17 @@ def fit_hinge(rows: list[np.ndarray], good: np.ndarray, ratios: np.ndarray, pena
     Dual coordinate descent: each row in turn takes the weight that is best for it while
     those of the other rows stand, between 0 and ``penalty``.
     """
-    values = []
-    for features in rows:
-        scaled = ratios[features]
-        values.append(scaled / max(np.sqrt(scaled @ scaled), 1e-12))
+    lengths = np.array([np.linalg.norm(ratios[features]) for features in rows])
     signs = np.where(good, 1.0, -1.0)
     # The bias is the weight of one more feature that every row has.
-    squares = np.array([v @ v + 1 for v in values])
+    squares = (lengths > 0) + 1.0
+    scales = 1 / np.maximum(lengths, 1e-12)
     duals, weights, bias = np.zeros(len(rows)), np.zeros(len(ratios)), 0.0
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
-            at, value = rows[i], values[i]
+            at = rows[i]
+            value = ratios[at] * scales[i]
             gradient = signs[i] * (weights[at] @ value + bias) - 1
             dual = min(max(duals[i] - gradient / squares[i], 0.0), penalty)
             if dual != duals[i]:
@@ -126,7 +125,7 @@ def fit_quality_model(labelled: DataFrame, text: str = "text", good: str = "good
     place = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     featured = saved(labelled.where(F.col(good).isNotNull())
                      .select(F.col(good).alias("good"), place.alias("place"), F.col(text).alias("text"))
-                     .mapInPandas(_featured, "good boolean, place long, features array<int>"), "text-features")
+                     .mapInPandas(_featured, "good boolean, place long, features binary"), "text-features")
     counts = (featured.select("good", "features")
               .mapInPandas(_counted, "feature int, bad_rows long, good_rows long")
               .groupBy("feature").agg(F.sum("bad_rows").alias("bad"), F.sum("good_rows").alias("good")).toPandas())
@@ -136,15 +135,16 @@ def fit_quality_model(labelled: DataFrame, text: str = "text", good: str = "good
 
     # The sample: distinct texts in order of their hash, up to either bound.
     distinct = featured.dropDuplicates(["place", "good"])
-    sizes = distinct.select("place", F.size("features").alias("n")).orderBy("place", "n").limit(rows).toPandas()
+    sizes = (distinct.select("place", (F.length("features") / 4).alias("n")).orderBy("place", "n").limit(rows)
+             .toPandas())
     within = sizes[sizes["n"].cumsum() <= TRAINING_FEATURES]
     last = int(within["place"].max()) if len(within) else None
-    sample = (distinct.where(F.col("place") <= F.lit(last)).orderBy("place", "good").limit(len(within))
-              .select("good", "features").toPandas())
-    truth = sample["good"].to_numpy(bool)
+    sample = distinct.where(F.col("place") <= F.lit(last)).select("place", "good", "features").collect()
+    sample.sort(key=lambda row: (row["place"], row["good"]))
+    truth = np.array([row["good"] for row in sample], bool)
     if truth.all() or not truth.any():
         return ratios, np.zeros(len(ratios)), 0.0
-    weights, bias = fit_hinge(list(sample["features"]), truth, ratios)
+    weights, bias = fit_hinge([np.frombuffer(row["features"], np.int32) for row in sample], truth, ratios)
     return ratios, weights, bias
 
 
