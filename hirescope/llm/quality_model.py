@@ -181,6 +181,7 @@ def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out).select(
         F.col("doc_id").alias("of_doc"), (F.col("quality") == 1).alias("good"))
-    labelled = docs.where(~held_out).join(labels, F.col("doc_id") == F.col("of_doc"))
+    # Labels grow with the documents, so they are never broadcast.
+    labelled = docs.where(~held_out).join(labels.hint("merge"), F.col("doc_id") == F.col("of_doc"))
     return score_quality(docs, fit_quality_model(labelled)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
