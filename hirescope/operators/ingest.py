@@ -199,6 +199,54 @@ def fetch_quality(pages: DataFrame, items: DataFrame) -> DataFrame:
                          *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
+def search_yield(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each role and city search brought, and what no other search brought.
+
+    Results are first counted per search and id; an id's other searches are then counted next
+    to it, so no search is compared with another.
+    """
+    search = ["search_role", "search_city"]
+    totals = pages.groupBy(*search).agg(F.count("*").alias("pages"))
+    found = (pages.select(*search, F.explode("results.id").alias("id"))
+             .withColumn("job_id", C.strip_ws(F.col("id"))).where(F.col("job_id") != "")
+             .groupBy(*search, "job_id").agg(F.count("*").alias("n"))
+             .withColumn("searches", F.count("*").over(Window.partitionBy("job_id"))))
+    known = stored.select("job_id", F.lit(True).alias("stored")).distinct()
+    figures = found.join(known, "job_id", "left").groupBy(*search).agg(
+        F.sum("n").alias("items"), F.count("*").alias("jobs"),
+        F.count_if(F.col("searches") == 1).alias("only_here"),
+        F.count_if(F.col("stored").isNull()).alias("new_jobs"))
+    counts = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("items", "jobs", "only_here", "new_jobs")]
+    return totals.join(figures, search, "left").select(*search, "pages", *counts)
+
+
+def audit_counts(ids: DataFrame, stored: DataFrame, last_snapshot: Column, as_of=None,
+                 days: int = rules.RETENTION_DAYS) -> DataFrame:
+    """What a refresh does, as one row of counts, from ids and dates alone.
+
+    ``ids`` has the ``job_id`` of every fetched item, as fetched.  A refresh that saves
+    something writes a snapshot at ``as_of``; otherwise ``last_snapshot`` stays the newest.
+    """
+    ids = ids.select(F.coalesce(trimmed_id(), F.lit("")).alias("job_id"))
+    blank = F.col("job_id") == ""
+    fetched = ids.agg(F.struct(
+        F.count("*").alias("items"), F.count_if(blank).alias("rejected"),
+        F.countDistinct(F.when(~blank, F.col("job_id"))).alias("saved"))).scalar()
+    sent = ids.where(~blank).distinct().withColumn("sent", F.lit(True))
+    old = F.coalesce(F.col("posted_date") < cutoff(as_of, days), F.lit(False))
+    table = stored.select("job_id", old.alias("old")).join(sent, "job_id", "left").agg(
+        F.count("*").alias("rows"), F.count_if("old").alias("old"),
+        F.count_if(~F.col("old") & F.col("sent")).alias("updated")).withColumn("batch", fetched)
+    saved = F.col("batch.saved")
+    expired = F.when(saved > 0, F.col("old")).otherwise(F.lit(0))
+    return table.select(
+        F.col("rows").alias("stored_before"), F.col("batch.items").alias("fetched"), F.col("batch.rejected"),
+        (F.col("batch.items") - F.col("batch.rejected") - saved).alias("duplicates"), saved.alias("saved"),
+        expired.alias("expired"),
+        (F.col("rows") - expired + saved - F.col("updated")).alias("stored_after"),
+        F.when(saved > 0, lit_ts(as_of_ts(as_of))).otherwise(last_snapshot).alias("last_snapshot_at"))
+
+
 def backfill_jobs(stored: DataFrame, snapshot: DataFrame, as_of=None) -> DataFrame:
     """Add snapshot records whose trimmed id is not stored; nothing expires.
 

@@ -412,6 +412,25 @@ def skill_salary(jobs: DataFrame) -> DataFrame:
                         "avg_salary", "skill", None)
 
 
+def trending_skills(jobs: DataFrame, days: int = 30, as_of=None) -> DataFrame:
+    """Each skill's share of the postings of the last ``days`` days and of as many days before."""
+    recent = F.col("posted_date") >= cutoff(as_of, days)
+    window = jobs.where(F.col("posted_date") >= cutoff(as_of, 2 * days)).select("skills", recent.alias("recent"))
+    postings = window.agg(F.struct(F.count_if("recent").alias("recent"),
+                                   F.count_if(~F.col("recent")).alias("previous"))).scalar()
+    counts = exploded_skills(window, distinct_per_posting=True).groupBy("skill").agg(
+        F.count_if("recent").alias("recent_jobs"), F.count_if(~F.col("recent")).alias("previous_jobs"))
+
+    def share(period: str) -> Column:
+        total = F.col("postings").getField(period)
+        return F.when(total > 0, 100.0 * F.col(f"{period}_jobs") / total).alias(f"{period}_share")
+
+    shares = counts.withColumn("postings", postings).select(
+        "skill", "recent_jobs", "previous_jobs", share("recent"), share("previous"))
+    return shares.withColumn("growth", F.when(
+        F.col("previous_jobs") > 0, F.col("recent_share") / F.col("previous_share")))
+
+
 def skill_cooccurrence(jobs: DataFrame) -> DataFrame:
     """How many postings list both skills of each pair; pairs form within one posting only."""
     skills = F.sort_array(F.array_distinct(C.skill_tokens(F.col("skills"))))

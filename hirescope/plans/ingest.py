@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from ..functions import columns as C
 from ..functions import rules
 from ..operators import ingest as I
+from ..operators.history import posting_versions
 from ..operators import textindex as X
 from ..operators.market import filter_recent
 from ..session import cutoff, fresh_dir, use_utc
@@ -176,87 +178,83 @@ def run_write_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 @dataclass
 class RefreshResult:
+    """What a refresh wrote.  Without a surviving item there is no new snapshot or text index."""
+
     table: DataFrame
     table_path: str
     batch_path: str
     rejected_path: str
-    snapshot_path: str
-    index_path: str
+    snapshot_path: str | None
+    index_path: str | None
     audit_path: str
     audit: DataFrame
 
 
+def fit_batch_index(spark: SparkSession, batch: DataFrame, path: str, as_of=None) -> None:
+    """Fit and save the text index over a batch's recent postings, or all if none is recent."""
+    recent = filter_recent(batch, rules.RECENT_DAYS, as_of)
+    corpus = recent if not recent.isEmpty() else batch
+    X.fit_and_save(X.single_scope(corpus), X.job_terms(corpus), path)
+
+
 def refresh(spark: SparkSession, pages: DataFrame, stored: DataFrame, work: str,
-            as_of=None, snapshots: DataFrame | None = None,
-            snapshot_folder: str | None = None) -> RefreshResult:
+            as_of=None, last_snapshot: datetime | None = None,
+            snapshot_folder: str | None = None, fit_index: bool = True) -> RefreshResult:
     """One whole refresh of the stored table from a set of landed pages.
 
-    Items are flattened (tagged once and written), then conformed; blank ids
-    are quarantined; the last arrival per id wins; if any item survives,
-    expired stored rows are dropped; the batch is upserted.  The new table
-    version, the batch, the rejects, a CSV snapshot of the batch, the
-    refitted text index and the audit counts are all written under ``work``, the
-    snapshot under ``snapshot_folder`` if one is given.
+    Items are flattened (tagged once and written), then conformed; blank ids are quarantined;
+    the last arrival per id wins.  If any item survives, expired stored rows are dropped, the
+    batch is upserted, written as the newest snapshot, and the text index is refitted on it.
+    Otherwise snapshot and index stay as they are.  ``last_snapshot`` is the time of the newest
+    snapshot so far.  The new table version, the batch, the rejects, the index and the audit
+    counts are written under ``work``, the snapshot under ``snapshot_folder`` if one is given.
     """
-    items = page_items(pages)
-    flat_path = f"{work}/flattened"
-    I.flatten_postings(items).write.parquet(flat_path)
-    flat = spark.read.parquet(flat_path)
-    rejected_path = f"{work}/rejected"
+    flat = write_version(I.flatten_postings(page_items(pages)), f"{work}/flattened")
+    rejected_path, batch_path, table_path_ = f"{work}/rejected", f"{work}/batch", f"{work}/postings"
     I.rejected_items(flat).write.parquet(rejected_path)
-    rejected = spark.read.parquet(rejected_path)
-
-    batch_path = f"{work}/batch"
     batch = write_version(I.dedupe_last(I.conform_jobs(flat, as_of)), batch_path)
-
-    table_path_ = f"{work}/postings"
     table = write_version(I.apply_batch(stored, batch, as_of), table_path_)
 
-    snapshot_path = SN.write_snapshot(batch, snapshot_folder or f"{work}/snapshots", as_of)
+    snapshot_path = index_path = None
+    if not batch.isEmpty():
+        snapshot_path = SN.write_snapshot(batch, snapshot_folder or f"{work}/snapshots", as_of)
+        if fit_index:
+            index_path = f"{work}/text-index"
+            fit_batch_index(spark, batch, index_path, as_of)
 
-    recent = filter_recent(batch, rules.RECENT_DAYS, as_of)
-    corpus = recent if not recent.isEmpty() else batch
-    index_path = f"{work}/text-index"
-    X.fit_and_save(X.single_scope(corpus), X.job_terms(corpus), index_path)
-
-    def n(df: DataFrame):
-        return df.agg(F.count(F.lit(1))).scalar()
-
-    saved = n(batch)
-    expired = F.when(saved > 0, n(stored.filter(
-        F.col("posted_date") < cutoff(as_of, rules.RETENTION_DAYS)))).otherwise(F.lit(0))
-    last_snapshot = (snapshots.agg(F.max("file_modified")).scalar() if snapshots is not None
-                     else F.lit(None).cast("timestamp"))
-    fetched = n(flat)
-    audit = table.agg(F.count(F.lit(1)).alias("_rows")).select(
-        n(stored).cast("long").alias("stored_before"),
-        fetched.cast("long").alias("fetched"),
-        n(rejected).cast("long").alias("rejected"),
-        (fetched - n(rejected) - saved).cast("long").alias("duplicates"),
-        saved.cast("long").alias("saved"),
-        expired.cast("long").alias("expired"),
-        n(table).cast("long").alias("stored_after"),
-        last_snapshot.alias("last_snapshot_at"))
     audit_path = f"{work}/audit"
-    audit.write.parquet(audit_path)
-    audit = spark.read.parquet(audit_path)
+    audit = write_version(I.audit_counts(
+        flat, stored, F.lit(last_snapshot).cast("timestamp"), as_of), audit_path)
     return RefreshResult(table, table_path_, batch_path, rejected_path, snapshot_path,
                          index_path, audit_path, audit)
 
 
 PUBLISHED = T.StructType([T.StructField("postings", T.StringType()),
                           T.StructField("text_index", T.StringType()),
-                          T.StructField("audit", T.StringType())])
+                          T.StructField("audit", T.StringType()),
+                          T.StructField("batch", T.StringType()),
+                          T.StructField("rejected", T.StringType()),
+                          T.StructField("fetch_id", T.LongType())])
+
+
+def published_refreshes(spark: SparkSession, home: str) -> DataFrame:
+    """Paths of every published refresh of ``home``, with its fetch if it was a scheduled one."""
+    return PartStore(spark, f"{home}/published").read(PUBLISHED)
 
 
 def current_version(spark: SparkSession, home: str) -> Row | None:
-    """Paths of the newest published refresh of ``home``: postings, text index and audit."""
+    """Paths of the newest published refresh of ``home``: postings, text index, audit and batch."""
     newest = PartStore(spark, f"{home}/published").latest(PUBLISHED)
     return newest.first() if newest else None
 
 
+def _newest_snapshot(snapshots: DataFrame | None) -> datetime | None:
+    return snapshots.agg(F.max("file_modified")).first()[0] if snapshots is not None else None
+
+
 def refresh_current(spark: SparkSession, pages: DataFrame, initial: DataFrame, home: str,
-                    as_of=None, snapshots: DataFrame | None = None) -> RefreshResult:
+                    as_of=None, snapshots: DataFrame | None = None, fetch_id: int | None = None,
+                    fit_index: bool = True) -> RefreshResult:
     """Refresh the current table of ``home`` and publish the result as the next current one.
 
     The first refresh starts from ``initial``.  A refresh is published only when all its
@@ -265,14 +263,45 @@ def refresh_current(spark: SparkSession, pages: DataFrame, initial: DataFrame, h
     """
     published = PartStore(spark, f"{home}/published")
     number, current = len(published.names()), current_version(spark, home)
-    stored = initial if current is None else spark.read.schema(JOBS).parquet(current.postings)
-    result = refresh(spark, pages, stored, f"{home}/refresh-{uuid.uuid4().hex}", as_of, snapshots,
-                     f"{home}/snapshots")
+    if current is None:
+        stored, last_snapshot = initial, _newest_snapshot(snapshots)
+    else:
+        stored = spark.read.schema(JOBS).parquet(current.postings)
+        last_snapshot = spark.read.parquet(current.audit).first().last_snapshot_at
+    result = refresh(spark, pages, stored, f"{home}/refresh-{uuid.uuid4().hex}", as_of, last_snapshot,
+                     f"{home}/snapshots", fit_index)
+    index_path = result.index_path or (current.text_index if current else None)
     published.write(spark.createDataFrame(
-        [(result.table_path, result.index_path, result.audit_path)], PUBLISHED), f"v-{number:012d}")
+        [(result.table_path, index_path, result.audit_path, result.batch_path, result.rejected_path, fetch_id)],
+        PUBLISHED), f"v-{number:012d}")
     return result
 
 
+def scheduled_refreshes(spark: SparkSession, pages: DataFrame, initial: DataFrame, home: str,
+                        snapshots: DataFrame | None = None, limit: int | None = None) -> DataFrame:
+    """Run every fetch that ``home`` has not seen as a refresh of its own, oldest first.
+
+    A refresh takes place at the time of its fetch's latest page and builds on the table that the
+    one before it published, so the chain can stop after any refresh and go on later; ``limit``
+    ends it after that many.  The text index is fitted once, on the last batch that has items.
+    Returns the current table.
+    """
+    applied = published_refreshes(spark, home).select(F.col("fetch_id").alias("seen"))
+    holds_items = F.exists("results", lambda item: C.strip_ws(item["id"]) != "")
+    # One row for each refresh, of which there are a few a day.
+    due = (pages.groupBy("fetch_id").agg(F.unix_micros(F.max("fetched_at")).alias("as_of"),
+                                         F.max(holds_items).alias("holds_items"))
+           .join(applied, F.col("fetch_id") == F.col("seen"), "left_anti")
+           .orderBy("as_of", "fetch_id").collect())[:limit]
+    last_batch = max((i for i, run in enumerate(due) if run.holds_items), default=None)
+    for i, run in enumerate(due):
+        as_of = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=run.as_of)
+        refresh_current(spark, pages.where(F.col("fetch_id") == run.fetch_id), initial, home, as_of,
+                        snapshots, run.fetch_id, fit_index=i == last_batch)
+    current = current_version(spark, home)
+    return initial if current is None else spark.read.schema(JOBS).parquet(current.postings)
+
+
 def _refresh(spark: SparkSession, root: str, as_of=None, home: str | None = None) -> RefreshResult:
     use_utc(spark)
     pages = read_pages(spark, table_path(root, "fetched_pages"))
@@ -289,4 +318,33 @@ def run_refresh_jobs(spark: SparkSession, root: str, as_of=None, home: str | Non
 
 
 def run_ingest_audit(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return _refresh(spark, root, as_of).audit
+    """What a refresh from the landed pages would do to the stored postings, without running it."""
+    use_utc(spark)
+    pages = read_pages(spark, table_path(root, "fetched_pages"))
+    last_snapshot = read_table(spark, root, "job_snapshots").agg(F.max("file_modified")).scalar()
+    return I.audit_counts(pages.select(F.explode("results.id").alias("job_id")), read_jobs(spark, root),
+                          last_snapshot, as_of)
+
+
+def run_scheduled_refreshes(spark: SparkSession, root: str, home: str | None = None,
+                            limit: int | None = None) -> DataFrame:
+    """The postings table after every scheduled refresh; with the same ``home``, a call goes on
+    where the last one ended."""
+    use_utc(spark)
+    return scheduled_refreshes(spark, read_pages(spark, table_path(root, "fetched_pages")), read_jobs(spark, root),
+                               home or fresh_dir(spark, "postings"), read_table(spark, root, "job_snapshots"), limit)
+
+
+def run_posting_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each fetched posting with the time it was valid."""
+    flat = I.flatten_postings(_items(spark, root), ("fetched_at",))
+    # A missing date stays missing: it must not look like a change from one fetch to the next.
+    observed = I.conform_jobs(flat.withColumn("stated_date", F.col("posted_date"))).withColumn(
+        "posted_date", F.col("stated_date"))
+    return posting_versions(observed)
+
+
+def run_search_yield(spark: SparkSession, root: str) -> DataFrame:
+    """What each role and city search brings, to spend rate-limited fetches where they pay."""
+    use_utc(spark)
+    return I.search_yield(read_table(spark, root, "fetched_pages"), read_jobs(spark, root))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import market as M
-from ..session import use_utc
+from ..operators import salaries as S
+from ..session import fresh_dir, use_utc
 from ..sources.tables import JOB_COLUMNS, read_jobs
 
 
@@ -177,6 +178,27 @@ def run_daily_postings_by_city(spark: SparkSession, root: str, days: int = 30,
     return M.daily_postings_by_city(_jobs(spark, root), days, as_of)
 
 
+def run_trending_skills(spark: SparkSession, root: str, days: int = 30, as_of=None) -> DataFrame:
+    """Which skills gain or lose ground."""
+    return M.trending_skills(_jobs(spark, root), days, as_of)
+
+
+def run_salary_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """A yearly salary for every posting, whether it states one or not."""
+    return S.estimate_salaries(_jobs(spark, root))
+
+
+def run_repair_salaries(spark: SparkSession, root: str, factor: float = 10, path: str | None = None) -> DataFrame:
+    """Repairs of implausible salaries, saved to ``path`` for the salary reports to join.
+
+    The stored postings stay as they are.
+    """
+    path = path or fresh_dir(spark, "salary-repairs")
+    repairs = S.repair_salaries(_jobs(spark, root), factor)
+    repairs.write.parquet(path)
+    return spark.read.schema(repairs.schema).parquet(path)
+
+
 def run_skill_cooccurrence(spark: SparkSession, root: str, days=None, as_of=None) -> DataFrame:
     return M.skill_cooccurrence(M.filter_recent(_jobs(spark, root), days, as_of))
 
