@@ -82,7 +82,7 @@ def _pair_off(units: Column, seed: int) -> Column:
                 .otherwise(went(rest(a, mass - 1), add(b))))
 
     start = F.struct(units[0].alias("rest"), F.array().cast("array<bigint>").alias("chosen"))
-    return F.aggregate(F.slice(units, 2, BLOCK * 1000), start, meet)
+    return F.aggregate(F.slice(units, F.lit(2), F.size(units)), start, meet)
 
 
 def _round_fractions(units: DataFrame, widest: int, seed: int) -> DataFrame:

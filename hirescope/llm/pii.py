@@ -12,11 +12,12 @@ whatever they look like, and lead to further patterns, until no more are found.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -29,8 +30,13 @@ KINDS = (*BASE_KINDS, "secret")
 # A pattern is trusted with this score and this many distinct known values.
 MIN_SCORE = 0.8
 MIN_SEEDS = 4
-# Words whose patterns a task holds at once.
-HELD_WORDS = 50_000
+# Pairs of pattern and value that a task holds at once.
+HELD_PAIRS = 200_000
+# Hashes that a task looks for are marked in a table of this many bits, whatever their number;
+# exact joins then drop what merely shares a mark.
+SLOT_BITS = 20
+# A pattern past its limit is looked at again once its known values are this many times as many.
+LOOK_AGAIN = 2
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -142,8 +148,13 @@ class _Remembered(dict):
 _values, _neighbours = _Remembered(False), _Remembered(True)
 
 
-def surroundings(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Value of each word, and its patterns: the words next to it, alone and in pairs.
+def word_values(words: list[str]) -> np.ndarray:
+    """Hash of each word as a value."""
+    return np.fromiter(map(_values.__getitem__, words), np.int64, len(words))
+
+
+def word_patterns(words: list[str]) -> np.ndarray:
+    """Patterns of each word: the words next to it, alone and in pairs.
 
     A pattern that would reach beyond the text is 0.
     """
@@ -155,7 +166,11 @@ def surroundings(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     patterns = np.stack([
         np.where((a != 0) & (b != 0), mixed(mixed(a + np.uint64(form)) + b), np.uint64(0))
         for form, (a, b) in enumerate(((first, first), (after, after), (second, first), (first, after), (after, last)), 1)])
-    return np.fromiter(map(_values.__getitem__, words), np.int64, n), patterns.view(np.int64)
+    return patterns.view(np.int64)
+
+
+def _words(text: str | None) -> list[str]:
+    return _GAP.sub(r"\1_", text or "").split()
 
 
 def seed_surroundings(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -164,7 +179,8 @@ def seed_surroundings(text: str, base: list[tuple[int, int, int]]) -> list[tuple
     seeds |= {_value(text[start:end]): kind for start, kind, end in base}
     if not seeds:
         return []
-    values, patterns = surroundings(_GAP.sub(r"\1_", text).split())
+    words = _words(text)
+    values, patterns = word_values(words), word_patterns(words)
     return [(int(pattern), int(values[at]), seeds[int(values[at])])
             for at in np.flatnonzero(np.isin(values, np.fromiter(seeds, np.int64)))
             for pattern in patterns[:, at] if pattern]
@@ -182,45 +198,108 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["row_key", "base", "contexts", "around"])
 
 
-def _joined(parts: list[tuple[np.ndarray, ...]], names: tuple[str, ...]) -> pd.DataFrame:
-    return pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, zip(*parts))})
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
-def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every word with each of its patterns."""
-    parts, held = [], 0
-    for batch in batches:
-        for text in batch["text"]:
-            values, patterns = surroundings(_GAP.sub(r"\1_", text or "").split())
-            parts.append((patterns.ravel(), np.tile(values, len(patterns))))
-            held += len(values)
-            if held > HELD_WORDS:
-                yield _joined(parts, ("pattern", "value"))
-                parts, held = [], 0
-    if parts:
-        yield _joined(parts, ("pattern", "value"))
-
-
-def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every word's place with each of its patterns."""
-    names, parts, held = ("row_key", "pattern", "start", "end"), [], 0
-    for batch in batches:
-        for key, text in zip(batch["row_key"], batch["text"]):
-            found = list(_WORD.finditer(_GAP.sub(r"\1_", text or "")))
-            words = [m[0] for m in found]
-            _, patterns = surroundings(words)
-            starts = np.array([m.end() - len(w.lstrip(_EDGES)) for m, w in zip(found, words)], np.int32)
-            ends = np.array([m.start() + len(w.rstrip(_EDGES)) for m, w in zip(found, words)], np.int32)
-            bare = starts < ends
-            patterns = patterns[:, bare]
-            parts.append((np.full(patterns.size, key, np.int64), patterns.ravel(),
-                          np.tile(starts[bare], len(patterns)), np.tile(ends[bare], len(patterns))))
-            held += len(words)
-            if held > HELD_WORDS:
-                yield _joined(parts, names)
-                parts, held = [], 0
-    if parts:
-        yield _joined(parts, names)
+def slot_limits(wanted: DataFrame, column: str) -> Broadcast:
+    """For each slot the highest ``limit`` among the hashes of a column that fall into it, or 0."""
+    slots = (wanted.groupBy(F.shiftrightunsigned(F.col(column), 64 - SLOT_BITS).cast("int").alias("slot"))
+             .agg(F.least(F.max("limit"), F.lit((1 << 31) - 1)).cast("int").alias("limit")).toPandas())
+    limits = np.zeros(1 << SLOT_BITS, np.int32)
+    limits[slots["slot"]] = slots["limit"]
+    return wanted.sparkSession.sparkContext.broadcast(limits)
+
+
+def _patterns_around(wanted: Broadcast) -> Callable:
+    """The patterns of each wanted value."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
+            for text in batch["text"]:
+                words = _words(text)
+                values = word_values(words)
+                at = np.flatnonzero(wanted.value[_slot(values)])
+                if len(at):
+                    patterns = word_patterns(words)[:, at]
+                    found.append(np.stack([patterns.ravel(), np.tile(values[at], len(patterns))]))
+            pairs = np.concatenate(found, axis=1)
+            yield pd.DataFrame({"pattern": pairs[0], "value": pairs[1]})
+
+    return scan
+
+
+def distinct_pairs(pairs: np.ndarray) -> np.ndarray:
+    """The distinct columns of two rows of numbers, in order."""
+    pairs = pairs[:, np.lexsort(pairs[::-1])]
+    new = np.ones(pairs.shape[1], bool)
+    new[1:] = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
+    return pairs[:, new]
+
+
+def _values_of(limits: Broadcast) -> Callable:
+    """The distinct values of each wanted pattern.
+
+    Most patterns around a known value are common ones, with far too many other values to be
+    trusted.  Once a task has seen more values of a pattern than its limit, it says so in one
+    row and passes the pattern over.
+    """
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The latest pattern past its limit in each slot.
+        passed = np.zeros(1 << SLOT_BITS, np.int64)
+        parts, size, held = [], 0, np.zeros((2, 0), np.int64)
+
+        def settled(final: bool) -> pd.DataFrame:
+            nonlocal parts, size, held
+            pairs = distinct_pairs(np.concatenate([held, *parts], axis=1))
+            patterns, kind, counts = np.unique(pairs[0], return_inverse=True, return_counts=True)
+            over = counts > limits.value[_slot(patterns)]
+            passed[_slot(patterns[over])] = patterns[over]
+            parts, size, held = [], 0, pairs[:, ~over[kind]]
+            given = held if final or held.shape[1] > HELD_PAIRS else held[:, :0]
+            if given is held:
+                held = held[:, :0]
+            return pd.DataFrame({"pattern": np.concatenate([given[0], patterns[over]]),
+                                 "value": np.concatenate([given[1], np.zeros(over.sum(), np.int64)]),
+                                 "over": np.arange(given.shape[1] + over.sum()) >= given.shape[1]})
+
+        for batch in batches:
+            for text in batch["text"]:
+                words = _words(text)
+                patterns = word_patterns(words)
+                slots = _slot(patterns)
+                form, at = np.nonzero((limits.value[slots] > 0) & (passed[slots] != patterns))
+                if len(at):
+                    parts.append(np.stack([patterns[form, at], word_values([words[i] for i in at])]))
+                    size += len(at)
+                if size > HELD_PAIRS:
+                    yield settled(False)
+        yield settled(True)
+
+    return scan
+
+
+def _places(wanted: Broadcast) -> Callable:
+    """Where the values of wanted patterns stand."""
+    names = ("row_key", "pattern", "start", "end")
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch["row_key"], batch["text"]):
+                patterns = word_patterns(_words(text))
+                form, at = np.nonzero((wanted.value[_slot(patterns)] > 0) & (patterns != 0))
+                if not len(at):
+                    continue
+                found = list(_WORD.finditer(_GAP.sub(r"\1_", text)))
+                for pattern, i in zip(patterns[form, at].tolist(), at.tolist()):
+                    word = found[i][0]
+                    start, end = found[i].end() - len(word.lstrip(_EDGES)), found[i].start() + len(word.rstrip(_EDGES))
+                    if start < end:
+                        rows.append((key, pattern, start, end))
+            yield pd.DataFrame(rows, columns=names)
+
+    return scan
 
 
 def trusted_patterns(edges: DataFrame, min_score: float = MIN_SCORE,
@@ -255,29 +334,50 @@ def trusted_patterns(edges: DataFrame, min_score: float = MIN_SCORE,
 
 
 def _word_patterns(texts: DataFrame, found: DataFrame, labelled: DataFrame,
-                   min_seeds: int = MIN_SEEDS) -> DataFrame:
-    """Trusted patterns, once those of words around known values are in the graph too."""
-    pairs = texts.select("text").mapInPandas(_pairs, "pattern long, value long").where("pattern != 0")
+                   min_score: float = MIN_SCORE, min_seeds: int = MIN_SEEDS) -> DataFrame:
+    """Trusted patterns, once those of words around known values are in the graph too.
+
+    A pattern with k known values cannot be trusted if it has more than k / ``min_score`` values
+    in all, which spares gathering the values of common ones.  When more values become known,
+    the limits rise, and patterns that may now be within theirs are looked at again.
+    """
+    texts = texts.select("text")
     around = saved(found.select(F.explode("around").alias("a")).select("a.*")
                    .groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "seed-surroundings")
     shaped = saved(around.groupBy("value").agg(F.max("seed").alias("seed")), "seed-values")
-    edges, support, scanned, looked_up = labelled, around.select("pattern", "value"), None, shaped.select("value")
+    edges, support, looked_up = labelled, around.select("pattern", "value"), shaped.select("value")
+    scanned = None
     while True:
-        patterns, values = trusted_patterns(edges)
+        patterns, values = trusted_patterns(edges, min_score, min_seeds)
         fresh = saved(values.select("value").join(looked_up, "value", "left_anti"), "new-values")
-        if fresh.isEmpty() and scanned is not None:
-            return patterns
-        if not fresh.isEmpty():
-            support = saved(support.union(pairs.join(fresh, "value").select("pattern", "value")).distinct(),
+        if fresh.isEmpty():
+            if scanned is not None:
+                return patterns
+        else:
+            marks = slot_limits(fresh.withColumn("limit", F.lit(1)), "value")
+            near = texts.mapInPandas(_patterns_around(marks), "pattern long, value long").where("pattern != 0")
+            support = saved(support.union(near.join(fresh, "value").select("pattern", "value")).distinct(),
                             "known-surroundings")
             looked_up = looked_up.union(fresh)
-        wanted = support.groupBy("pattern").count().where(F.col("count") >= min_seeds).select("pattern")
-        wanted = saved(wanted if scanned is None else wanted.join(scanned, "pattern", "left_anti"), "new-patterns")
+        known = support.groupBy("pattern").count().where(F.col("count") >= min_seeds)
+        if scanned is not None:
+            seen = scanned.groupBy(F.col("pattern").alias("of_pattern")).agg(F.max("limit").alias("seen"))
+            known = (known.join(seen, F.col("pattern") == F.col("of_pattern"), "left")
+                     .where(F.col("seen").isNull() | (F.col("count") > min_score * F.col("seen"))))
+        wanted = saved(known.select("pattern", F.ceil(LOOK_AGAIN * F.col("count") / min_score).alias("limit")),
+                       "new-patterns")
         if wanted.isEmpty():
             return patterns
-        scanned = wanted if scanned is None else scanned.union(wanted)
-        more = pairs.join(wanted, "pattern").distinct().join(shaped, "value", "left").select("pattern", "value", "seed")
-        edges = edges.union(saved(more, "pattern-values"))
+        more = saved(texts.mapInPandas(_values_of(slot_limits(wanted, "pattern")),
+                                       "pattern long, value long, over boolean")
+                     .join(wanted, "pattern").distinct(), "pattern-values")
+        over = saved(more.where("over").select("pattern", "limit").distinct(), "common-patterns")
+        complete = more.join(over.select("pattern"), "pattern", "left_anti")
+        edges = edges.union(complete.join(shaped, "value", "left").select("pattern", "value", "seed"))
+        # A pattern whose values are all known needs no further look.
+        whole = wanted.join(over.select("pattern"), "pattern", "left_anti").select(
+            "pattern", F.lit((1 << 62)).alias("limit"))
+        scanned = over.union(whole) if scanned is None else scanned.union(over).union(whole)
 
 
 def _listed(spans: Column) -> Column:
@@ -306,7 +406,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id")
     seen = found.select("row_key", F.explode("contexts").alias("context")).select("row_key", "context.*")
     labelled = saved(seen.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "label-values")
     patterns = _word_patterns(rows, found, labelled)
-    places = rows.select("row_key", "text").mapInPandas(_places, "row_key long, pattern long, start int, end int")
+    marks = slot_limits(patterns.withColumn("limit", F.lit(1)), "of_pattern")
+    places = rows.select("row_key", "text").mapInPandas(
+        _places(marks), "row_key long, pattern long, start int, end int")
     more = (seen.select("row_key", "pattern", "start", "end").union(places.select("row_key", "pattern", "start", "end"))
             .join(patterns, F.col("pattern") == F.col("of_pattern"))
             .groupBy("row_key", "start", "end").agg(F.max(F.struct("trust", "kind"))["kind"].alias("kind"))

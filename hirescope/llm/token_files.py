@@ -12,7 +12,9 @@ then the data bytes.  The lowest 64-bit number stands for a null key.
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hirescope.llm.bpe import by_length, default_tokenizer
+from hirescope.llm.bpe import by_length, byte_letters, default_tokenizer
 from hirescope.llm.files import attempt_file, new_folder, open_input, open_output
 from hirescope.llm.store import BATCH_ROWS, saved, small_batches
 
@@ -36,6 +38,14 @@ TOGETHER = 2000
 REMEMBERED_WORDS = 500_000
 
 _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
+# Rules of a vocabulary whose words are encoded independently of each other: white space parts
+# them, case is ignored, and letter runs, single digits and runs of other characters are never
+# merged with each other.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+# Letters that are one character in every normal form, in lower case.
+_LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+_BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 _END_MARKS = re.compile(rb"(?<=[a-z0-9])[.,!?;:]+(?=[ \n]|$)")
 _LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)], np.uint8)
 
@@ -71,6 +81,17 @@ def _tokenizer(spec: str) -> Tokenizer:
 _words: dict[bytes, bytes] = {}
 
 
+@lru_cache
+def parts_words(spec: str) -> bool:
+    """Whether a vocabulary file has the rules that ``split_words`` relies on."""
+    rules = json.loads(spec)
+    normal = (rules["normalizer"] or {}).get("normalizers", [])
+    before = ((rules["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
+    return ([step["type"] for step in normal] == _NORMALIZERS
+            and normal[1] == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+            and before == {"type": "Split", "pattern": {"Regex": _PIECES}, "behavior": "Removed", "invert": True})
+
+
 def split_words(text: str) -> list[bytes]:
     """Pieces of a text that are encoded independently of each other.
 
@@ -82,15 +103,24 @@ def split_words(text: str) -> list[bytes]:
 
 
 def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-    """Each word with its ids, encoded together with a special token between them."""
+    """Each word with its ids.
+
+    Words of plain letters are one piece, which the model merges directly.  The others are
+    encoded together, with a special token between them.
+    """
     special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
-    mark = next(iter(special))
-    plain = [word.decode() for word in words]
-    for word in filter(lambda word: any(token in word for token in special), plain):
-        yield word.encode(), np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-    plain = [word for word in plain if not any(token in word for token in special)]
-    for at in range(0, len(plain), TOGETHER):
-        part = plain[at:at + TOGETHER]
+    mark, merge, others = next(iter(special)), tokenizer.model.tokenize, []
+    for word in words:
+        text = word.decode()
+        if _LETTERS.fullmatch(text):
+            letters = text if text.isascii() else word.decode("latin-1").translate(_BYTE_LETTERS)
+            yield word, array("I", [token.id for token in merge(letters)]).tobytes()
+        elif any(token in text for token in special):
+            yield word, np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        else:
+            others.append(text)
+    for at in range(0, len(others), TOGETHER):
+        part = others[at:at + TOGETHER]
         ids = np.array(tokenizer.encode_batch_fast([mark.join(part)], add_special_tokens=False)[0].ids, "<u4")
         ends = [*np.flatnonzero(ids == special[mark]).tolist(), len(ids)]
         data, start = ids.tobytes(), 0
@@ -100,7 +130,7 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[tuple[byt
 
 
 def _encoded(spec: Broadcast, end: int) -> Callable:
-    """Encode texts word by word, each distinct word once."""
+    """Encode texts word by word, each distinct word once, or whole if the vocabulary needs it."""
     last = np.array([end], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,6 +139,10 @@ def _encoded(spec: Broadcast, end: int) -> Callable:
         for batch in batches:
             ids = []
             for group in by_length([text or "" for text in batch["text"]]):
+                if not parts_words(spec.value):
+                    ids += [np.array(found.ids, "<u4").tobytes() + last
+                            for found in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+                    continue
                 texts = [split_words(text) for text in group]
                 seen = set().union(*texts)
                 if len(_words) > REMEMBERED_WORDS:
@@ -124,11 +158,9 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each id occurs in a task's rows: at most one row for each id."""
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch["ids"]:
-            more = np.bincount(np.frombuffer(ids, "<u4"))
-            small, large = sorted((counts, more), key=len)
-            counts = large.copy()
-            counts[:len(small)] += small
+        more = np.bincount(np.frombuffer(b"".join(batch["ids"]), "<u4"), minlength=len(counts))
+        more[:len(counts)] += counts
+        counts = more
     tokens = np.flatnonzero(counts)
     yield pd.DataFrame({"token": tokens, "n": counts[tokens]})
 
@@ -170,8 +202,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, text: str = "text", key:
                       end: int = END_ID) -> tuple[DataFrame, np.ndarray]:
     """Encode every text and write the ids, ``end`` after each document.
 
-    ``key`` is a whole number; ``tokenizer`` is the path of a vocabulary whose words end at
-    white space.  Returns the files (``file``, ``first_key``, ``ids``) and the vocabulary's
+    ``key`` is a whole number; ``tokenizer`` is the path of a vocabulary file.  Returns the files (``file``, ``first_key``, ``ids``) and the vocabulary's
     ids by frequency rank.  Null and empty texts hold the end id alone; repeated rows are
     written as often as they occur; other columns are ignored.
     """
@@ -215,7 +246,9 @@ def read_token_files(files: DataFrame, tokens: np.ndarray, key: str = "doc_id")
     spark = files.sparkSession
     before = Window.orderBy("first_key").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"))
-    return (saved(starts, "token-file-starts").repartition("file")
+    starts = saved(starts, "token-file-starts")
+    # A number keeps the few rows apart, so that every file has a task of its own.
+    return (starts.repartition(max(1, starts.count()))
             .mapInPandas(_read(spark.sparkContext.broadcast(tokens)), "key long, start long, ids binary")
             .withColumnRenamed("key", key))
 

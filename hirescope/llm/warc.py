@@ -202,7 +202,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))
     splits = archives.where("size > 0").select("file", F.explode(starts).alias("start")).withColumn(
         "end", F.col("start") + split_bytes)
-    return splits.repartition("file", "start").mapInPandas(
+    # A number keeps the few rows apart, so that every split has a task of its own.
+    return splits.repartition(max(1, splits.count())).mapInPandas(
         _read, "page long, url string, record_type string, payload_bytes long, payload_digest string, "
                "refers_to long, payload binary")
 

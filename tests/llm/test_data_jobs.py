@@ -54,6 +54,30 @@ def test_token_files_hold_every_document_in_order(spark):
     assert read_token_files(files, tokens).count() == 0
 
 
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_words_of_every_kind_are_encoded_as_the_library_does(spark, name):
+    path = default_tokenizer(name)
+    library = Tokenizer.from_file(path)
+    texts = ["Straße ÉTÉ été ñandú ça: œuvre e\u0301a ªb º", "don't we'll 3x4 x3 a1b2 naïve-té (foo)bar", "ÿ÷ß ẞ İstanbul ŉ",
+             "The quick brown fox jumps over LAZY dogs.", *filter(None, TEXTS)]
+    files, tokens = write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    for row in read_token_files(files, tokens).collect():
+        want = library.encode(texts[row.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(row.ids, "<u4").tolist() == [*want, 1]
+
+
+def test_every_file_and_split_has_a_reader_of_its_own(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), 300) as text").repartition(8)
+    files, tokens = write_token_files(docs, default_tokenizer(TOKENIZER_FILE))
+    files = files.union(files).union(files)
+    assert read_token_files(files, tokens).rdd.getNumPartitions() == files.count() >= 3
+    pages = docs.selectExpr("doc_id as page_id", "'http://a.test' as url", "sha2(text, 512) || text as html")
+    archives = write_archives(pages)
+    splits = sum(-(-row["size"] // 5000) for row in archives.collect())
+    assert splits > archives.count()
+    assert read_archives(archives, 5000).rdd.getNumPartitions() == splits
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     centre = rng.standard_normal(24)
