@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hirescope.llm.store import saved, small_batches
-from hirescope.llm.words import REMEMBERED_WORDS, mixed
+from hirescope.llm.words import mixed
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret")
 # A pattern is trusted with this score and this many distinct known values.
 MIN_SCORE = 0.8
 MIN_SEEDS = 4
+# Bytes of text whose words are hashed together.
+HASHED_BYTES = 1 << 16
 # Pairs of pattern and value that a task holds at once.
 HELD_PAIRS = 200_000
 # Hashes that a task looks for are marked in a table of this many bits, whatever their number;
@@ -52,10 +54,25 @@ _KEY = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 _SWITCH = re.compile(r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
 
 _RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
-_WORD = re.compile(r"\S+")
-# Numbers written in groups count as one word.
-_GAP = re.compile(r"([0-9)]) (?=[0-9(])")
-_EDGES = "\"'.,;:!?()[]{}<>"
+
+
+def _marked(characters: str) -> np.ndarray:
+    """Which byte is one of these characters."""
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_IS_SPACE, _IS_EDGE = _marked(" \t\n\v\f\r"), _marked("\"'.,;:!?()[]{}<>")
+_BEFORE_GAP, _AFTER_GAP = _marked("0123456789)"), _marked("0123456789(")
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# Weights of the word hash: one for each byte, and powers of an odd number for its place.
+_WEIGHTS = np.random.default_rng(11)
+_CODES = _WEIGHTS.integers(1, 1 << 63, 256, np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_POWERS, _INVERSES = (np.cumprod(np.array([1] + [number] * HASHED_BYTES, np.uint64))
+                      for number in (_BASE, pow(_BASE, -1, 1 << 64)))
+# The neighbours that make up each form of pattern, and their weights.
+_NEIGHBOURS = ((-1, -1), (1, 1), (-2, -1), (-1, 1), (1, 2))
+_FACTORS = _WEIGHTS.integers(1, 1 << 63, (len(_NEIGHBOURS), 2), np.uint64) | np.uint64(1)
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 _FOUND = (f"row_key long, base {_SPANS}, "
@@ -110,7 +127,8 @@ def _hash(text: str) -> int:
 
 def _value(text: str) -> int:
     """Hash of a value; groups of digits may be joined already."""
-    return _hash(text.replace(" ", "_"))
+    letters = np.frombuffer(text.replace(" ", "_").encode(), np.uint8)
+    return int(span_hashes(letters, np.zeros(1, np.int64), np.array([len(letters)]))[0])
 
 
 def contexts(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int | None, int, int]]:
@@ -131,46 +149,75 @@ def contexts(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int
     return out
 
 
-class _Remembered(dict):
-    """Hashes of words without the punctuation around them."""
-
-    def __init__(self, lower: bool) -> None:
-        self.lower = lower
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        bare = word.strip(_EDGES) or word
-        self[word] = value = _hash(bare.lower() if self.lower else bare)
-        return value
-
-
-_values, _neighbours = _Remembered(False), _Remembered(True)
+def span_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span, from ascending starts and ends.
 
-
-def word_values(words: list[str]) -> np.ndarray:
-    """Hash of each word as a value."""
-    return np.fromiter(map(_values.__getitem__, words), np.int64, len(words))
-
-
-def word_patterns(words: list[str]) -> np.ndarray:
-    """Patterns of each word: the words next to it, alone and in pairs.
-
-    A pattern that would reach beyond the text is 0.
+    A span's hash is a sum over its bytes, each weighted by its place, so that running sums
+    over a block of text give the hashes of all its words at once.
+    """
+    out = np.empty(len(starts), np.uint64)
+    done = 0
+    while done < len(starts):
+        base = starts[done]
+        if ends[done] - base > HASHED_BYTES:
+            out[done] = xxhash.xxh3_64_intdigest(letters[base:ends[done]].tobytes())
+            done += 1
+            continue
+        last = int(np.searchsorted(ends, base + HASHED_BYTES, side="right"))
+        part = letters[base:ends[last - 1]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_CODES[part] * _POWERS[:len(part)], out=sums[1:])
+        first, end = starts[done:last] - base, ends[done:last] - base
+        out[done:last] = (sums[end] - sums[first]) * _INVERSES[first]
+        done = last
+    return mixed(out).view(np.int64)
+
+
+class Words:
+    """The words of a text, without the punctuation around them.
+
+    A word is a run of characters other than ASCII white space; numbers written in groups
+    count as one.  ``starts`` and ``ends`` are places in the UTF-8 bytes ``letters``.
     """
-    n = len(words)
-    near = np.zeros(n + 4, np.int64)
-    near[2:n + 2] = np.fromiter(map(_neighbours.__getitem__, words), np.int64, n)
-    near = near.view(np.uint64)
-    second, first, after, last = near[:n], near[1:n + 1], near[3:n + 3], near[4:]
-    patterns = np.stack([
-        np.where((a != 0) & (b != 0), mixed(mixed(a + np.uint64(form)) + b), np.uint64(0))
-        for form, (a, b) in enumerate(((first, first), (after, after), (second, first), (first, after), (after, last)), 1)])
-    return patterns.view(np.int64)
-
 
-def _words(text: str | None) -> list[str]:
-    return _GAP.sub(r"\1_", text or "").split()
+    def __init__(self, text: str | None) -> None:
+        letters = np.frombuffer((text or "").encode(), np.uint8)
+        space = _IS_SPACE[letters]
+        joint = 1 + np.flatnonzero((letters[1:-1] == 32) & _BEFORE_GAP[letters[:-2]] & _AFTER_GAP[letters[2:]])
+        if len(joint):
+            letters = letters.copy()
+            letters[joint] = ord("_")
+            space[joint] = False
+        turns = np.flatnonzero(np.diff(space, prepend=True, append=True))
+        first, last = turns[::2], turns[1::2]
+        bare = ~(space | _IS_EDGE[letters])
+        places = np.append(np.flatnonzero(bare), 0)
+        before = np.concatenate([[0], np.cumsum(bare)])
+        start, end = before[first], before[last]
+        self.bare = end > start
+        self.letters = letters
+        self.starts = np.where(self.bare, places[np.minimum(start, len(places) - 1)], first)
+        self.ends = np.where(self.bare, places[end - 1] + 1, last)
+
+    def values(self, at: np.ndarray | None = None) -> np.ndarray:
+        """Hash of each word as a value, or of those at some ascending positions."""
+        at = slice(None) if at is None else at
+        return span_hashes(self.letters, self.starts[at], self.ends[at])
+
+    def patterns(self) -> np.ndarray:
+        """Patterns of each word: the words next to it, alone and in pairs, in any case.
+
+        A pattern that would reach beyond the text is 0.
+        """
+        n = len(self.starts)
+        near = np.zeros(n + 4, np.uint64)
+        near[2:n + 2] = span_hashes(_LOWER[self.letters], self.starts, self.ends).view(np.uint64)
+        out = np.zeros((len(_NEIGHBOURS), n), np.uint64)
+        for form, (a, b) in enumerate(_NEIGHBOURS):
+            whole = slice(max(0, -min(a, b)), max(0, n - max(0, a, b)))
+            out[form, whole] = mixed(near[2 + a:n + 2 + a] * _FACTORS[form, 0]
+                                     + near[2 + b:n + 2 + b] * _FACTORS[form, 1])[whole]
+        return out.view(np.int64)
 
 
 def seed_surroundings(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -179,8 +226,8 @@ def seed_surroundings(text: str, base: list[tuple[int, int, int]]) -> list[tuple
     seeds |= {_value(text[start:end]): kind for start, kind, end in base}
     if not seeds:
         return []
-    words = _words(text)
-    values, patterns = word_values(words), word_patterns(words)
+    words = Words(text)
+    values, patterns = words.values(), words.patterns()
     return [(int(pattern), int(values[at]), seeds[int(values[at])])
             for at in np.flatnonzero(np.isin(values, np.fromiter(seeds, np.int64)))
             for pattern in patterns[:, at] if pattern]
@@ -217,11 +264,11 @@ def _patterns_around(wanted: Broadcast) -> Callable:
         for batch in batches:
             found = [np.zeros((2, 0), np.int64)]
             for text in batch["text"]:
-                words = _words(text)
-                values = word_values(words)
+                words = Words(text)
+                values = words.values()
                 at = np.flatnonzero(wanted.value[_slot(values)])
                 if len(at):
-                    patterns = word_patterns(words)[:, at]
+                    patterns = words.patterns()[:, at]
                     found.append(np.stack([patterns.ravel(), np.tile(values[at], len(patterns))]))
             pairs = np.concatenate(found, axis=1)
             yield pd.DataFrame({"pattern": pairs[0], "value": pairs[1]})
@@ -265,12 +312,12 @@ def _values_of(limits: Broadcast) -> Callable:
 
         for batch in batches:
             for text in batch["text"]:
-                words = _words(text)
-                patterns = word_patterns(words)
+                words = Words(text)
+                patterns = words.patterns()
                 slots = _slot(patterns)
-                form, at = np.nonzero((limits.value[slots] > 0) & (passed[slots] != patterns))
+                at, form = np.nonzero(((limits.value[slots] > 0) & (passed[slots] != patterns)).T)
                 if len(at):
-                    parts.append(np.stack([patterns[form, at], word_values([words[i] for i in at])]))
+                    parts.append(np.stack([patterns[form, at], words.values(at)]))
                     size += len(at)
                 if size > HELD_PAIRS:
                     yield settled(False)
@@ -287,16 +334,14 @@ def _places(wanted: Broadcast) -> Callable:
         for batch in batches:
             rows = []
             for key, text in zip(batch["row_key"], batch["text"]):
-                patterns = word_patterns(_words(text))
-                form, at = np.nonzero((wanted.value[_slot(patterns)] > 0) & (patterns != 0))
-                if not len(at):
-                    continue
-                found = list(_WORD.finditer(_GAP.sub(r"\1_", text)))
-                for pattern, i in zip(patterns[form, at].tolist(), at.tolist()):
-                    word = found[i][0]
-                    start, end = found[i].end() - len(word.lstrip(_EDGES)), found[i].start() + len(word.rstrip(_EDGES))
-                    if start < end:
-                        rows.append((key, pattern, start, end))
+                words = Words(text)
+                patterns = words.patterns()
+                form, at = np.nonzero((wanted.value[_slot(patterns)] > 0) & (patterns != 0) & words.bare)
+                if len(at):
+                    # Places in code points: bytes that continue a character do not count.
+                    points = np.concatenate([[0], np.cumsum((words.letters & 0xC0) != 0x80)])
+                    rows += zip([key] * len(at), patterns[form, at].tolist(), points[words.starts[at]].tolist(),
+                                points[words.ends[at]].tolist())
             yield pd.DataFrame(rows, columns=names)
 
     return scan

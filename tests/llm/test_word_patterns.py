@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from hirescope.llm.pii import (
-    _FOUND, _find, _values_of, _word_patterns, _words, distinct_pairs, looks_random, slot_limits, word_patterns, word_values)
+    HASHED_BYTES, _FOUND, Words, _find, _value, _values_of, _word_patterns, distinct_pairs, looks_random, slot_limits)
 
 
 def made_up_key(rng):
@@ -34,9 +34,9 @@ def plain_search(texts):
     pairs = {}
     known = {}
     for text in texts:
-        words = _words(text)
-        values, patterns = word_values(words).tolist(), word_patterns(words)
-        known |= {v: 1.0 for v, word in zip(values, words) if looks_random(word)}
+        words = Words(text)
+        values, patterns = words.values().tolist(), words.patterns()
+        known |= {v: 1.0 for v, word in zip(values, (text or "").split()) if looks_random(word)}
         for row in patterns.tolist():
             for pattern, value in zip(row, values):
                 if pattern:
@@ -69,7 +69,7 @@ def test_trusted_patterns_equal_a_plain_search(spark):
 def test_common_patterns_are_passed_over(spark):
     texts = [f"the {i} of" for i in range(3000)] + ["my 7 cats", "my 8 cats"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
-    common, rare = (int(word_patterns(t.split())[0, 1]) for t in (texts[0], texts[-1]))
+    common, rare = (int(Words(t).patterns()[0, 1]) for t in (texts[0], texts[-1]))
     wanted = spark.createDataFrame([(common, 10), (rare, 10)], "pattern long, limit long")
     pairs = rows.mapInPandas(_values_of(slot_limits(wanted, "pattern")), "pattern long, value long, over boolean")
     counts = {(r.pattern, r.over): r["count"] for r in pairs.groupBy("pattern", "over").count().collect()}
@@ -81,3 +81,23 @@ def test_distinct_pairs():
     assert set(map(tuple, distinct_pairs(pairs).T.tolist())) == set(map(tuple, pairs.T.tolist()))
     assert distinct_pairs(pairs).shape[1] == len(set(map(tuple, pairs.T.tolist())))
     assert distinct_pairs(pairs[:, :0]).shape == (2, 0)
+
+
+def test_words_and_their_hashes():
+    text = "  Call (020) 7946 0018, “Übér” now!!\t-- x\x85y 12 34 a " + "z" * (HASHED_BYTES + 5) + " b " * 40_000 + "...end."
+    words = Words(text)
+    data = words.letters.tobytes()
+    found = [data[a:b].decode() for a, b in zip(words.starts, words.ends)]
+    assert found[:9] == ["Call", "020)_7946_0018", "“Übér”", "now", "--", "x\x85y", "12_34", "a", "z" * (HASHED_BYTES + 5)]
+    assert len(found) == 40_010 and found[-1] == "end"
+    assert words.values().tolist() == [_value(word) for word in found]
+    assert len(set(words.values().tolist())) == len(set(found))
+    assert words.values(np.array([0, 3, 8])).tolist() == [_value(found[i]) for i in (0, 3, 8)]
+    # Patterns ignore case and do not reach beyond the text.
+    patterns = words.patterns()
+    assert (Words(text.lower().replace("Ü", "ü")).patterns()[:, 5] == patterns[:, 5]).all()
+    assert (patterns[:, [0, 1, -2, -1]] == 0).tolist() == [
+        [True, False, False, False], [False, False, False, True], [True, True, False, False],
+        [True, False, False, True], [False, False, True, True]]
+    for short in ("", None, " ", "a", "a b"):
+        assert Words(short).patterns().shape == (5, len((short or "").split()))
