@@ -61,7 +61,9 @@ def _marked(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode()))
 
 
-_IS_SPACE, _IS_EDGE = _marked(" \t\n\v\f\r"), _marked("\"'.,;:!?()[]{}<>")
+# White space, punctuation around words, and the rest.
+_SPACE = 1
+_KINDS = (_marked(" \t\n\v\f\r") * np.uint8(_SPACE) + _marked("\"'.,;:!?()[]{}<>") * np.uint8(2)).tobytes()
 _BEFORE_GAP, _AFTER_GAP = _marked("0123456789)"), _marked("0123456789(")
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # Weights of the word hash: one for each byte, and powers of an odd number for its place.
@@ -173,6 +175,12 @@ def span_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed(out).view(np.int64)
 
 
+def _runs(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values."""
+    turns = np.flatnonzero(np.diff(wanted, prepend=False, append=False))
+    return turns[::2].copy(), turns[1::2].copy()
+
+
 class Words:
     """The words of a text, without the punctuation around them.
 
@@ -181,23 +189,23 @@ class Words:
     """
 
     def __init__(self, text: str | None) -> None:
-        letters = np.frombuffer((text or "").encode(), np.uint8)
-        space = _IS_SPACE[letters]
-        joint = 1 + np.flatnonzero((letters[1:-1] == 32) & _BEFORE_GAP[letters[:-2]] & _AFTER_GAP[letters[2:]])
-        if len(joint):
-            letters = letters.copy()
-            letters[joint] = ord("_")
-            space[joint] = False
-        turns = np.flatnonzero(np.diff(space, prepend=True, append=True))
-        first, last = turns[::2], turns[1::2]
-        bare = ~(space | _IS_EDGE[letters])
-        places = np.append(np.flatnonzero(bare), 0)
-        before = np.concatenate([[0], np.cumsum(bare)])
-        start, end = before[first], before[last]
+        data = (text or "").encode()
+        letters = np.frombuffer(data, np.uint8)
+        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+        gaps = np.flatnonzero(letters[1:-1] == 32) + 1
+        gaps = gaps[_BEFORE_GAP[letters[gaps - 1]] & _AFTER_GAP[letters[gaps + 1]]]
+        if len(gaps):
+            letters, kinds = letters.copy(), kinds.copy()
+            letters[gaps], kinds[gaps] = ord("_"), 0
+        first, last = _runs(kinds != _SPACE)
+        bare_first, bare_last = _runs(kinds == 0)
+        # The first and the last run of a word that hold more than punctuation.
+        start, end = np.searchsorted(bare_first, first), np.searchsorted(bare_last, last, side="right")
         self.bare = end > start
         self.letters = letters
-        self.starts = np.where(self.bare, places[np.minimum(start, len(places) - 1)], first)
-        self.ends = np.where(self.bare, places[end - 1] + 1, last)
+        self.starts, self.ends = first, last
+        self.starts[self.bare] = bare_first[start[self.bare]]
+        self.ends[self.bare] = bare_last[end[self.bare] - 1]
 
     def values(self, at: np.ndarray | None = None) -> np.ndarray:
         """Hash of each word as a value, or of those at some ascending positions."""

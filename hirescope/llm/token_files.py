@@ -32,9 +32,7 @@ from hirescope.llm.store import BATCH_ROWS, saved, small_batches
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 NULL_KEY = -(1 << 63)
-# Words given to the tokenizer in one text.
-TOGETHER = 2000
-# Encoded words that a Python worker remembers before it forgets all but the latest.
+# Encoded words that a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
 _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
@@ -43,10 +41,10 @@ _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 # merged with each other.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
-# Letters that are one character in every normal form, in lower case.
-_LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+# Words of characters that are the same in every normal form, and their pieces in lower case.
+_SIMPLE = re.compile("[\x21-\x7e\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+_PIECE = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
 _BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
-_END_MARKS = re.compile(rb"(?<=[a-z0-9])[.,!?;:]+(?=[ \n]|$)")
 _LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)], np.uint8)
 
 
@@ -78,9 +76,6 @@ def _tokenizer(spec: str) -> Tokenizer:
     return tokenizer
 
 
-_words: dict[bytes, bytes] = {}
-
-
 @lru_cache
 def parts_words(spec: str) -> bool:
     """Whether a vocabulary file has the rules that ``split_words`` relies on."""
@@ -93,40 +88,44 @@ def parts_words(spec: str) -> bool:
 
 
 def split_words(text: str) -> list[bytes]:
-    """Pieces of a text that are encoded independently of each other.
+    """Words of a text, which are encoded independently of each other.
 
-    The vocabulary drops white space and merges nothing across it, ignores case, and always
-    parts a letter or digit from the full stops and commas after it.
+    Special tokens keep their case, everything else may lose it.
     """
     data = text.encode()
-    return (data if b"<|" in data else _END_MARKS.sub(rb" \g<0>", data.lower())).split()
+    return (data if b"<|" in data else data.lower()).split()
 
 
-def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-    """Each word with its ids.
+class EncodedWords(dict):
+    """Ids of words, found when a word is first asked for.
 
-    Words of plain letters are one piece, which the model merges directly.  The others are
-    encoded together, with a special token between them.
+    The model merges pieces directly.  Words that hold special tokens, apostrophes or rare
+    characters take the library's whole way instead.
     """
-    special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
-    mark, merge, others = next(iter(special)), tokenizer.model.tokenize, []
-    for word in words:
+
+    def __init__(self, spec: str) -> None:
+        self.tokenizer = _tokenizer(spec)
+        self.merge = self.tokenizer.model.tokenize
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if _LETTERS.fullmatch(text):
-            letters = text if text.isascii() else word.decode("latin-1").translate(_BYTE_LETTERS)
-            yield word, array("I", [token.id for token in merge(letters)]).tobytes()
-        elif any(token in text for token in special):
-            yield word, np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if "'" in text or any(token in text for token in self.special):
+            pieces = []
         else:
-            others.append(text)
-    for at in range(0, len(others), TOGETHER):
-        part = others[at:at + TOGETHER]
-        ids = np.array(tokenizer.encode_batch_fast([mark.join(part)], add_special_tokens=False)[0].ids, "<u4")
-        ends = [*np.flatnonzero(ids == special[mark]).tolist(), len(ids)]
-        data, start = ids.tobytes(), 0
-        for word, end in zip(part, ends, strict=True):
-            yield word.encode(), data[4 * start:4 * end]
-            start = end + 1
+            pieces = _PIECE.findall(text.lower()) if _SIMPLE.fullmatch(text) else []
+        if len(pieces) > 1:
+            ids = b"".join([self[piece.encode()] for piece in pieces])
+        elif pieces:
+            letters = pieces[0].encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = array("I", [token.id for token in self.merge(letters)]).tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+
+_words: dict[str, EncodedWords] = {}
 
 
 def _encoded(spec: Broadcast, end: int) -> Callable:
@@ -134,21 +133,19 @@ def _encoded(spec: Broadcast, end: int) -> Callable:
     last = np.array([end], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        global _words
-        tokenizer = _tokenizer(spec.value)
+        apart = parts_words(spec.value)
         for batch in batches:
             ids = []
-            for group in by_length([text or "" for text in batch["text"]]):
-                if not parts_words(spec.value):
-                    ids += [np.array(found.ids, "<u4").tobytes() + last
-                            for found in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
-                    continue
-                texts = [split_words(text) for text in group]
-                seen = set().union(*texts)
-                if len(_words) > REMEMBERED_WORDS:
-                    _words = {word: _words[word] for word in seen if word in _words}
-                _words.update(encode_words(tokenizer, list(seen.difference(_words))))
-                ids += [b"".join(map(_words.__getitem__, words)) + last for words in texts]
+            if apart:
+                for text in batch["text"]:
+                    words = _words.get(spec.value)
+                    if words is None or len(words) > REMEMBERED_WORDS:
+                        words = _words[spec.value] = EncodedWords(spec.value)
+                    ids.append(b"".join(map(words.__getitem__, split_words(text or ""))) + last)
+            else:
+                for group in by_length([text or "" for text in batch["text"]]):
+                    ids += [np.array(found.ids, "<u4").tobytes() + last for found in
+                            _tokenizer(spec.value).encode_batch_fast(group, add_special_tokens=False)]
             yield pd.DataFrame({"key": batch["key"], "ids": ids})
 
     return encode
