@@ -130,25 +130,34 @@ def signatures_of(profiles: DataFrame) -> Signatures:
     return Signatures(queries, sigs, mapped)
 
 
-def query_weights(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Unit TF-IDF weights of each query over its scope's vocabulary."""
-    counts = term_counts(queries, ["qid", "scope"], F.col("query_text"))
-    return unit_weights(counts, vocabulary, ["qid"])
+def distinct_vectors(queries: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Term counts of the queries, with those that are equal within the vocabulary merged.
+
+    Skills are often listed in another order, or next to words that no posting uses.  Returns
+    ``(scope, vid, term, count)`` and the ``(qid, vid)`` of each query that has a known term.
+    """
+    known = F.broadcast(vocabulary.select("scope", "term"))
+    counts = term_counts(queries, ["qid", "scope"], F.col("query_text")).join(known, ["scope", "term"], "left_semi")
+    # At most one entry for each term of the scope's vocabulary.
+    vectors = checkpointed(counts.groupBy("scope", "qid").agg(
+        F.sort_array(F.collect_list(F.struct("term", "count"))).alias("terms")))
+    merged = vectors.groupBy("scope", "terms").agg(F.min("qid").alias("vid"))
+    return (merged.select("scope", "vid", F.explode("terms").alias("t")).select("scope", "vid", "t.*"),
+            vectors.join(merged, ["scope", "terms"]).select("qid", "vid"))
 
 
 def cosines(queries: DataFrame, index: TextIndex) -> DataFrame:
     """(qid, job_id, cosine) for every scoped posting sharing a term with the query.
 
-    The query side is broadcast when its size is checked to be small, so the
-    posting weights stream through without a shuffle and a hot term cannot
-    gather in one task; beyond that size the join shuffles on (scope, term)
-    with adaptive skew splitting.  Products are summed per (qid, job_id)
-    with map-side partial aggregation.
+    Each distinct query vector meets the postings once, and its result then goes to all its
+    queries.  Adaptive execution broadcasts the query side while it is small and splits hot
+    terms otherwise.  Products are summed with map-side partial aggregation.
     """
-    q = query_weights(queries, index.vocabulary).withColumnRenamed("weight", "_qw")
+    counts, members = distinct_vectors(queries, index.vocabulary)
+    q = unit_weights(counts, index.vocabulary, ["vid"]).withColumnRenamed("weight", "_qw")
     joined = q.join(index.weights, ["scope", "term"])
-    dots = joined.groupBy("qid", "job_id").agg(
-        F.sum(F.col("_qw") * F.col("weight")).alias("_dot"))
+    dots = (joined.groupBy("vid", "job_id").agg(F.sum(F.col("_qw") * F.col("weight")).alias("_dot"))
+            .join(members, "vid"))
     scale = 10.0 ** COSINE_PLACES
     return (dots.select("qid", "job_id", (F.rint(F.col("_dot") * scale) / scale).alias("cosine"))
             .filter(F.col("cosine") > 0))

@@ -65,3 +65,14 @@ def test_ranking_plan_has_no_cartesian_product(spark, small_dir):
     plan = plans.ranked(spark, ctx)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_equal_query_vectors_meet_the_postings_once(spark):
+    words = ["python sql", "sql python", "Python  SQL zzz", "java"]
+    queries = spark.createDataFrame([(i, "all", text) for i, text in enumerate(words)],
+                                    "qid long, scope string, query_text string")
+    vocabulary = spark.createDataFrame([("all", t, 1.0) for t in ("python", "sql", "java")],
+                                       "scope string, term string, idf double")
+    counts, members = R.distinct_vectors(queries, vocabulary)
+    assert {(r.qid, r.vid) for r in members.collect()} == {(0, 0), (1, 0), (2, 0), (3, 3)}
+    assert sorted((r.vid, r.term) for r in counts.collect()) == [(0, "python"), (0, "sql"), (3, "java")]
