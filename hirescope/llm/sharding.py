@@ -44,24 +44,29 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
 
     ``slot`` numbers the rows of a shard from 0 without gaps, and ``grown_shard``
     is the shard after one more is appended.  Rows with equal keys share a shard;
-    repeated and null keys get slots of their own.  The input must not have columns
-    of these names.
+    repeated and null keys get slots of their own.  Input columns of these three names are
+    replaced, and all others are kept, whatever their names.
     """
     groups = max(1, SLOT_GROUPS // shards)
-    placed = (rows.withColumn("shard", jump_hash(F.col(key), shards))
-              .withColumn("grown_shard", jump_hash(F.col(key), shards + 1))
-              .withColumn("slot_group", F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(groups))))
+    kept = [c for c in rows.columns if c not in ("shard", "slot", "grown_shard")]
+    # The whole row decides on the slot, so that rows of one hot key are numbered by many
+    # tasks.  Maps have no hash.
+    hashed = [rows[c] for c, kind in rows.dtypes if "map<" not in kind]
+    placed = rows.select(
+        F.struct(*[rows[c] for c in kept]).alias("row"), rows[key].alias("key"),
+        jump_hash(rows[key], shards).alias("shard"), jump_hash(rows[key], shards + 1).alias("grown_shard"),
+        F.pmod(F.xxhash64(F.lit("slot"), *hashed), F.lit(groups)).alias("slot_group"))
     before = Window.partitionBy("shard").orderBy("slot_group").rowsBetween(
         Window.unboundedPreceding, -1)
     # At most SLOT_GROUPS rows, whatever the number of documents.
     starts = (placed.groupBy("shard", "slot_group").count()
               .select("shard", "slot_group",
                       F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
-    within = Window.partitionBy("shard", "slot_group").orderBy(key)
+    within = Window.partitionBy("shard", "slot_group").orderBy("key")
     return (placed.withColumn("position", F.row_number().over(within) - 1)
             .join(F.broadcast(starts), ["shard", "slot_group"])
-            .withColumn("slot", F.col("start") + F.col("position"))
-            .drop("slot_group", "start", "position"))
+            .select(*[F.col("row").getField(c).alias(c) for c in kept], "shard",
+                    (F.col("start") + F.col("position")).alias("slot"), "grown_shard"))
 
 
 def run_document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:

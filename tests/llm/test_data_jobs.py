@@ -119,6 +119,20 @@ def test_new_shard_takes_rows_only_into_itself(spark, shards):
     assert all(again[row.id] == row.grown_shard for row in rows)
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    rows = spark.range(60).selectExpr("nullif(id % 3, 0) as id", "id as start", "id as position", "'x' as slot_group",
+                                      "id as shard", "map('a', id) as key", "id as row")
+    placed = assign_shards(rows, "id", 4)
+    assert placed.columns == ["id", "start", "position", "slot_group", "key", "row", "shard", "slot", "grown_shard"]
+    found = placed.collect()
+    assert sorted(r.start for r in found) == list(range(60)) and all(r.key == {"a": r.start} for r in found)
+    assert len({(r.id, r.shard) for r in found}) == 3
+    for shard in {r.shard for r in found}:
+        slots = sorted(r.slot for r in found if r.shard == shard)
+        assert slots == list(range(len(slots)))
+    assert assign_shards(rows.limit(0), "id", 4).count() == 0
+
+
 def test_url_rules_and_held_out_accuracy(spark):
     rng = random.Random(7)
     rules = (("ads.example", "/", "block"), ("news.example", "/", "allow"))
