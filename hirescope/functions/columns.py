@@ -42,8 +42,8 @@ def clean_title(title: Column) -> Column:
     return F.regexp_replace(t, "(?U)" + rules.GRADE_SUFFIX, "")
 
 
-def role_of(title: Column, skills: Column, role_rules=rules.ROLE_RULES) -> Column:
-    """Role label from ordered keyword rules on title and skills, else the clean title."""
+def ruled_role_of(title: Column, skills: Column, role_rules=rules.ROLE_RULES) -> Column:
+    """Label of the first role rule that fits title and skills; null if none does."""
     combined = F.concat(F.lower(F.coalesce(title, F.lit(""))), F.lit(" "),
                         F.lower(F.coalesce(skills, F.lit(""))))
     clean = clean_title(title)
@@ -54,9 +54,14 @@ def role_of(title: Column, skills: Column, role_rules=rules.ROLE_RULES) -> Colum
         for word in absent:
             cond = cond & ~text.contains(word)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    words = F.filter(F.split(clean, r"(?U)\s+"), lambda w: w != F.lit(""))
+    return expr
+
+
+def role_of(title: Column, skills: Column, role_rules=rules.ROLE_RULES) -> Column:
+    """Role label from ordered keyword rules on title and skills, else the clean title."""
+    words = F.filter(F.split(clean_title(title), r"(?U)\s+"), lambda w: w != F.lit(""))
     fallback = F.initcap(F.array_join(F.slice(words, 1, rules.ROLE_FALLBACK_WORDS), " "))
-    return expr.otherwise(fallback)
+    return ruled_role_of(title, skills, role_rules).otherwise(fallback)
 
 
 def skills_of(title: Column, description: Column, category: Column,

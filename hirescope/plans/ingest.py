@@ -21,6 +21,7 @@ from ..functions import columns as C
 from ..functions import rules
 from ..operators import ingest as I
 from ..operators.history import posting_versions
+from ..operators.merge import merge_sources
 from ..operators import textindex as X
 from ..operators.market import filter_recent
 from ..session import cutoff, fresh_dir, use_utc
@@ -348,3 +349,10 @@ def run_search_yield(spark: SparkSession, root: str) -> DataFrame:
     """What each role and city search brings, to spend rate-limited fetches where they pay."""
     use_utc(spark)
     return I.search_yield(read_table(spark, root, "fetched_pages"), read_jobs(spark, root))
+
+
+def run_merge_sources(spark: SparkSession, root: str) -> DataFrame:
+    """One best record of every posting found in the table, the fetched pages or a snapshot."""
+    fetched = I.flatten_postings(_items(spark, root), ("fetched_at",))
+    return merge_sources(read_jobs(spark, root), fetched,
+                         SN.typed_snapshot(read_table(spark, root, "job_snapshots")))

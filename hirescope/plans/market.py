@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import market as M
 from ..operators import salaries as S
+from ..operators.careers import role_transitions
 from ..session import fresh_dir, use_utc
 from ..sources.tables import JOB_COLUMNS, read_jobs
 
@@ -221,3 +222,8 @@ def run_tag_city(spark: SparkSession, root: str) -> DataFrame:
 
 def run_tag_role(spark: SparkSession, root: str) -> DataFrame:
     return M.with_role(_jobs(spark, root)).select("job_id", "title", "role")
+
+
+def run_role_transitions(spark: SparkSession, root: str, days=None, as_of=None) -> DataFrame:
+    """What a move from each role to each other one takes and pays."""
+    return role_transitions(M.filter_recent(_jobs(spark, root), days, as_of))

@@ -79,9 +79,11 @@ def new_postings_stream(spark: SparkSession, pages_path: str, stored: DataFrame,
                         ) -> DataFrame:
     """Posting ids that were not stored at the start, each as it was first fetched.
 
-    A micro-batch appends the first arrival of each of its new ids with the arrival key.
-    The feed shows the earliest of them, so a page that lands late still counts as first.
+    A micro-batch logs the first arrival of each of its new ids.  Once everything landed so
+    far is logged, the ids that the feed does not hold yet are appended to it, each as the
+    earliest page of those batches has it.  The feed holds every id once, and what it holds never changes.
     """
+    arrivals = PartStore(spark, f"{state}/arrivals")
     feed = PartStore(spark, f"{state}/new-postings")
     known = stored.select("job_id")
 
@@ -90,12 +92,17 @@ def new_postings_stream(spark: SparkSession, pages_path: str, stored: DataFrame,
                                as_of).withColumnRenamed("fetched_at", "first_seen")
         first = I.dedupe_first(items.select(*NEW_POSTINGS.fieldNames(), *I.KEY_COLUMNS,
                                             F.struct(*I.KEY_COLUMNS).alias("arrival")), I.KEY_COLUMNS)
-        feed.write(first.join(known, "job_id", "left_anti")
-                   .select(*NEW_POSTINGS.fieldNames(), "arrival.*"), f"b-{batch_id:012d}")
+        arrivals.write(first.join(known, "job_id", "left_anti")
+                       .select(*NEW_POSTINGS.fieldNames(), "arrival.*"), f"b-{batch_id:012d}")
 
     run_available(stream_pages(spark, pages_path, fmt, files_per_batch), apply,
                   f"{state}/checkpoint")
-    return I.dedupe_first(feed.read(FIRST_ARRIVALS), I.KEY_COLUMNS)
+    shown = feed.names()
+    fresh = [name for name in arrivals.names() if not shown or name > shown[-1]]
+    if fresh:
+        first = I.dedupe_first(arrivals.read(FIRST_ARRIVALS, fresh), I.KEY_COLUMNS)
+        feed.write(first.join(feed.read(NEW_POSTINGS).select("job_id"), "job_id", "left_anti"), fresh[-1])
+    return feed.read(NEW_POSTINGS)
 
 
 def fetch_quality_stream(spark: SparkSession, pages_path: str, state: str,

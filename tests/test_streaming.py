@@ -21,7 +21,7 @@ from hirescope.session import fresh_dir
 from hirescope.sources.pages import page_items
 from hirescope.sources.tables import JOBS, PAGES, read_jobs, read_table
 from hirescope.streaming.activity import intent_counts_stream, saved_state_stream
-from hirescope.streaming.postings import fetch_quality_stream, ingest_stream, new_postings_stream
+from hirescope.streaming.postings import NEW_POSTINGS, fetch_quality_stream, ingest_stream, new_postings_stream
 from hirescope.streaming.store import PartStore
 
 
@@ -180,6 +180,20 @@ def test_new_postings_are_emitted_once(spark, small_dir, tmp_path):
     assert set(ids) == expected
 
 
+def test_written_feed_holds_each_new_posting_once(spark, small_dir, tmp_path):
+    pages = _overlapping_runs(spark)
+    stored = read_jobs(spark, small_dir).limit(0)
+    state = fresh_dir(spark, "feed-test")
+    _land([pages.take([1])], tmp_path / "pages")
+    first = new_postings_stream(spark, str(tmp_path / "pages"), stored, state, files_per_batch=1).collect()
+    _land([pages.take([i]) for i in (1, 3, 0, 2)], tmp_path / "pages")
+    new_postings_stream(spark, str(tmp_path / "pages"), stored, state, files_per_batch=1)
+    feed = PartStore(spark, f"{state}/new-postings").read(NEW_POSTINGS).collect()
+    # Pages 2 to 4 bring several ids again; what the feed showed first stays.
+    assert sorted(r.job_id for r in feed) == ["A", "B", "C", "D", "E", "gone", "kept"]
+    assert set(first) <= set(feed)
+
+
 def test_part_store_writes_a_name_once(spark, small_dir):
     store = PartStore(spark, fresh_dir(spark, "parts-test"))
     df = read_jobs(spark, small_dir).limit(3)
