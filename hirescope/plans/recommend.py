@@ -2,11 +2,13 @@
 
 The text index is fitted once per distinct profile scope, saved as Parquet
 tables and loaded back before ranking, so every later step reads the fitted
-index instead of recomputing it.
+index instead of recomputing it.  The reports on recommendations share one
+saved ranking.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +18,9 @@ from ..functions import columns as C
 from ..operators import gaps as G
 from ..operators import recommend as R
 from ..operators.textindex import TextIndex, load_index
-from ..session import checkpointed, fresh_dir, use_utc
-from ..sources.tables import read_jobs, read_table
+from ..session import as_of_ts, checkpointed, fresh_dir, use_utc, work_root
+from ..sources.tables import read_jobs, read_table, table_path, table_version
+from ..streaming.store import PartStore
 
 
 @dataclass
@@ -53,10 +56,24 @@ def ranked(spark: SparkSession, ctx: Context, mode: str = "range") -> DataFrame:
     return R.recommend(ctx.profiles, ctx.corpus, fitted_index(spark, ctx), mode)
 
 
+def saved_ranking(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The ranking of all profiles, made once for each state of the postings and profiles.
+
+    It is kept in the work folder under the application's id, so all reports of one
+    application read it, and new code never meets an old ranking.
+    """
+    inputs = [table_version(spark, table_path(root, name)) for name in ("job_postings", "candidate_profiles")]
+    name = hashlib.sha256(" ".join([*inputs, as_of_ts(as_of).isoformat()]).encode()).hexdigest()
+    store = PartStore(spark, f"{work_root(spark)}/hirescope/rankings-{spark.sparkContext.applicationId}")
+    path = store.path_of(name) or store.write(ranked(spark, context(spark, root, as_of)), name)
+    return spark.read.parquet(path)
+
+
 def report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The recommendation report, with the profile's skills kept for the browser reports."""
-    ctx = context(spark, root, as_of)
-    return G.recommendation_report(ranked(spark, ctx), ctx.profiles, ctx.jobs)
+    use_utc(spark)
+    profiles = R.prepare_profiles(read_table(spark, root, "candidate_profiles"))
+    return G.recommendation_report(saved_ranking(spark, root, as_of), profiles, read_jobs(spark, root))
 
 
 def run_tag_experience_range(spark: SparkSession, root: str) -> DataFrame:
@@ -126,11 +143,11 @@ def run_filter_recommendations(spark: SparkSession, root: str, min_score: float
 
 
 def run_skill_gaps(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    ctx = context(spark, root, as_of)
-    rows = (ranked(spark, ctx).select("profile_id", "rank", "job_id")
-            .join(ctx.profiles.select("profile_id", F.col("skills").alias("profile_skills")),
-                  "profile_id")
-            .join(ctx.jobs.select("job_id", "skills"), "job_id"))
+    use_utc(spark)
+    profiles = R.prepare_profiles(read_table(spark, root, "candidate_profiles"))
+    rows = (saved_ranking(spark, root, as_of).select("profile_id", "rank", "job_id")
+            .join(profiles.select("profile_id", F.col("skills").alias("profile_skills")), "profile_id")
+            .join(read_jobs(spark, root).select("job_id", "skills"), "job_id"))
     return G.skill_gaps(rows).select("profile_id", "rank", "job_id", "matched", "missing")
 
 

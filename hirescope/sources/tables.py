@@ -6,6 +6,8 @@ Parquet column pruning and filter pushdown apply to whatever the job selects.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,6 +76,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_version(spark: SparkSession, path: str) -> str:
+    """A digest of a table's files, which changes whenever the table is written again.
+
+    A file is known by its name, as Spark never reuses one; size and time of the whole tell a
+    single file that was replaced.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = [fs.getContentSummary(root).getLength(), fs.getFileStatus(root).getModificationTime(),
+             *sorted(spark.read.parquet(path).inputFiles())]
+    return hashlib.sha256("\n".join(map(str, state)).encode()).hexdigest()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table of a data folder with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
