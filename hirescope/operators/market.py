@@ -297,13 +297,30 @@ def newest_days_cut(keys: DataFrame, n: int) -> Column:
     return F.coalesce(enough, per_day.agg(F.min("_day")).scalar())
 
 
+def days_of_page(matches: DataFrame, start: int, limit: int) -> tuple[DataFrame, int]:
+    """The matches of the days that hold a page, and how many newer matches there are.
+
+    The days come from one small table of counts, so their dates are pushed down to the scan
+    and a deep page sorts no newer postings.  Matches without a date come last.
+    """
+    newer = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = (matches.groupBy(F.to_date("posted_date").alias("day")).agg(F.count("*").alias("n"))
+            .withColumn("before", F.coalesce(F.sum("n").over(newer), F.lit(0)))
+            .where((F.col("before") < start + limit) & (F.col("before") + F.col("n") > start)))
+    span = days.agg(F.min("day").alias("first"), F.date_add(F.max("day"), 1).alias("end"),
+                    F.count_if(F.col("day").isNull()).alias("undated"), F.min("before").alias("before")).first()
+    posted = F.col("posted_date")
+    held = F.lit(False) if span.first is None else (posted >= F.lit(span.first)) & (posted < F.lit(span.end))
+    return matches.where(held | posted.isNull() if span.undated else held), span.before or 0
+
+
 def page_jobs(matches: DataFrame, page: int = 1, limit: int = 20) -> DataFrame:
     """One 1-based page of the matches, newest first, with the total and page count."""
     order = [F.col("posted_date").desc(), F.col("job_id").asc()]
     start = (page - 1) * limit
     total = matches.agg(F.count(F.lit(1))).scalar()
-    window = matches.orderBy(*order).offset(start).limit(limit) if start > 0 else \
-        matches.orderBy(*order).limit(limit)
+    near, before = days_of_page(matches, start, limit) if start > 0 else (matches, 0)
+    window = near.orderBy(*order).offset(start - before).limit(limit)
     return window.select(
         (F.row_number().over(Window.orderBy(*order)) + F.lit(start)).cast("long").alias("rank"),
         "*",
