@@ -29,8 +29,10 @@ def role_transitions(jobs: DataFrame) -> DataFrame:
                                 F.percentile("midpoint", F.lit(0.5), F.col("n")).alias("pay")))
     listed = (exploded_skills(ruled, distinct_per_posting=True).groupBy("role", "skill")
               .agg(F.count("*").cast("double").alias("listed")))
-    pairs = (pay.select([F.col(c).alias(f"from_{c}") for c in pay.columns])
-             .join(pay.select([F.col(c).alias(f"to_{c}") for c in pay.columns]), F.col("from_role") != F.col("to_role")))
+    labels = F.array(*[F.lit(label) for label in dict.fromkeys(label for label, *_ in rules.ROLE_RULES)])
+    pairs = (pay.select(*[F.col(c).alias(f"from_{c}") for c in pay.columns], F.explode(labels).alias("to_role"))
+             .where(F.col("from_role") != F.col("to_role"))
+             .join(pay.select([F.col(c).alias(f"to_{c}") for c in pay.columns]), "to_role"))
     wanted = (pairs.join(listed.withColumnsRenamed({"role": "to_role", "listed": "to_listed"}), "to_role")
               .join(listed.withColumnsRenamed({"role": "from_role", "listed": "from_listed"}), ["from_role", "skill"], "left")
               .fillna(0.0, ["from_listed"]))
