@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..functions import rules
+from ..session import spread
 from .market import exploded_skills, filter_recent, known_salary, midpoint, ranked_within
 
 SKILLS_TO_ADD = 5
@@ -23,7 +24,7 @@ def role_transitions(jobs: DataFrame) -> DataFrame:
     more than doubles.  Only postings with a role of the rules count.  After the first
     aggregation the data has one row for each role and skill, or role and midpoint.
     """
-    ruled = jobs.withColumn("role", C.ruled_role_of(F.col("title"), F.col("skills"))).where("role IS NOT NULL")
+    ruled = spread(jobs.select("title", "skills", "salary_min", "salary_max")).withColumn("role", C.ruled_role_of(F.col("title"), F.col("skills"))).where("role IS NOT NULL")
     pay = (ruled.groupBy("role", F.when(known_salary(), midpoint()).alias("midpoint")).agg(F.count("*").alias("n"))
            .groupBy("role").agg(F.sum("n").cast("double").alias("postings"),
                                 F.percentile("midpoint", F.lit(0.5), F.col("n")).alias("pay")))
@@ -94,7 +95,7 @@ def chat_answers(messages: DataFrame, jobs: DataFrame, days: int = 30, as_of=Non
     asked = messages.select(
         "message_id", C.intent_of(text).alias("intent"), C.ruled_role_of(text, F.lit("")).alias("role"),
         F.when(city.isin(NAMED_CITIES), city).alias("city")).where(~F.col("intent").isin(UNASKED_INTENTS))
-    answers = market_answers(filter_recent(jobs, days, as_of)).withColumnsRenamed({"role": "of_role", "city": "of_city"})
+    answers = market_answers(spread(filter_recent(jobs, days, as_of))).withColumnsRenamed({"role": "of_role", "city": "of_city"})
     same = F.col("role").eqNullSafe(F.col("of_role")) & F.col("city").eqNullSafe(F.col("of_city"))
     return asked.join(F.broadcast(answers), same, "left").select(
         "message_id", "intent", "role", "city", F.coalesce("openings", F.lit(0).cast("long")).alias("openings"),
