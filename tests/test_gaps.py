@@ -118,7 +118,7 @@ def test_summaries_per_profile(shown):
 
 def test_reports_share_one_ranking_until_a_table_changes(spark, small_dir, tmp_path, monkeypatch):
     for name in ("job_postings", "candidate_profiles"):
-        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
     runs, first = [], plans.saved_ranking(spark, small_dir)
 
     def rank(*_):
