@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirescope.operators import ingest as I
 from hirescope.operators import market as M
 from hirescope.operators import recommend as R
-from hirescope.operators.textindex import load_index
+from hirescope.operators.textindex import load_index, term_statistics
 from hirescope.plans import recommend as plans
 from hirescope.session import fresh_dir
 from hirescope.sources.tables import JOB_COLUMNS, read_jobs
@@ -61,3 +61,14 @@ def test_contains_mode_is_a_literal_substring(spark, small_dir):
     got = {r.job_id for r in M.search_jobs(jobs, "PUNE", mode="contains").collect()}
     want = {r.job_id for r in jobs.collect() if r.location and "pune" in r.location.lower()}
     assert got == want
+
+
+def test_fitting_never_shuffles_the_terms_of_postings(spark, small_dir):
+    ctx = plans.context(spark, small_dir)
+    path = fresh_dir(spark, "index-test")
+    R.save_scopes(ctx.profiles, ctx.corpus, path)
+    lazy = {(r.scope, r.job_id, r.term): r.weight for r in R.fit_scopes(ctx.profiles, ctx.corpus).weights.collect()}
+    saved = {(r.scope, r.job_id, r.term): r.weight for r in load_index(spark, path).weights.collect()}
+    assert saved.keys() == lazy.keys() and all(abs(saved[k] - lazy[k]) < 1e-12 for k in lazy)
+    plan = term_statistics(spark.read.parquet(f"{path}/tokens"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning(group" in plan
