@@ -39,6 +39,20 @@ def test_matches_are_counted_and_listed_over_all_blocks():
     assert len(listed) == 2 * 3333 == len({(r["id"], r["job_id"]) for r in listed})
 
 
+def test_only_postings_that_may_be_among_the_best_are_scored_exactly(monkeypatch):
+    exact, rounded = [], S._rounded
+    monkeypatch.setattr(S, "_rounded", lambda cosine: exact.append(len(cosine)) or rounded(cosine))
+    # Made-up vectors whose cosines all differ.
+    batches = pa.Table.from_batches(_meeting(10_000))
+    weights = [[(i * 7919 % 10_000 + 1) / 10_000] for i in range(10_000)]
+    batches = batches.set_column(2, "weights", pa.chunked_array([[*weights, [1.0]]], pa.list_(pa.float64())))
+    rows = pa.Table.from_batches(S.best_matches(iter(batches.to_batches()))).to_pylist()
+    jobs = batches.slice(0, 10_000).to_pylist()
+    want = sorted(((-round((row["weights"][0] * 0.7 + 0.2 + 0.1) * 100 * 100), row["job_id"]) for row in jobs if row["codes"] == [0]))[:25]
+    assert [row["job_id"] for row in rows if row["sid"] == 1] == [job_id for _, job_id in want]
+    assert sum(exact) < 1000
+
+
 def test_ranking_does_not_depend_on_how_the_sides_are_dealt(spark, small_dir, monkeypatch):
     ctx = plans.context(spark, small_dir)
     index = plans.fitted_index(spark, ctx)
