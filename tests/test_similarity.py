@@ -39,6 +39,12 @@ def test_matches_are_counted_and_listed_over_all_blocks():
     assert len(listed) == 2 * 3333 == len({(r["id"], r["job_id"]) for r in listed})
 
 
+def test_counting_needs_no_cosines(monkeypatch):
+    monkeypatch.setattr(S, "_cosines", None)
+    counted = pa.Table.from_batches(S.count_matches(iter(_meeting(10_000)))).to_pylist()
+    assert counted == [{"vid": 7, "text_matches": 3333}]
+
+
 def test_only_postings_that_may_be_among_the_best_are_scored_exactly(monkeypatch):
     exact, rounded = [], S._rounded
     monkeypatch.setattr(S, "_rounded", lambda cosine: exact.append(len(cosine)) or rounded(cosine))
