@@ -162,8 +162,11 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"token": tokens, "n": counts[tokens]})
 
 
-def _packed(tokens: Broadcast) -> Callable:
-    """Replace ids by ranks and pack them as file records."""
+def _packed(tokens: Broadcast, bounds: np.ndarray) -> Callable:
+    """Replace ids by ranks and pack them as file records, for the file that holds their key.
+
+    ``bounds`` are the last keys of all files but the last one.
+    """
     def pack_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranks = np.zeros(int(tokens.value.max(initial=0)) + 1, np.uint32)
         ranks[tokens.value] = np.arange(len(tokens.value))
@@ -173,7 +176,7 @@ def _packed(tokens: Broadcast) -> Callable:
                 values = np.frombuffer(ids, "<u4")
                 control, data = pack(ranks[values])
                 records.append(np.array([key, len(values), len(data)], "<i8").tobytes() + control + data)
-            yield pd.DataFrame({"key": batch["key"], "record": records})
+            yield pd.DataFrame({"file": np.searchsorted(bounds, batch["key"]), "key": batch["key"], "record": records})
 
     return pack_rows
 
@@ -213,8 +216,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, text: str = "text", key:
     ranked = (encoded.select("ids").mapInPandas(_counted, "token long, n long")
               .groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").collect())
     tokens = np.array([row["token"] for row in ranked], np.int64)
-    records = encoded.mapInPandas(_packed(spark.sparkContext.broadcast(tokens)), "key long, record binary")
-    files = (records.repartitionByRange("key").sortWithinPartitions("key", "record")
+    # Keys are parted by their own column: range partitioning would pack all records once more to sample them.
+    n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / n_files for i in range(1, n_files)]
+    bounds = np.array((encoded.agg(F.percentile_approx("key", shares)).first()[0] if shares else None) or [], np.int64)
+    records = encoded.mapInPandas(_packed(spark.sparkContext.broadcast(tokens), bounds),
+                                  "file int, key long, record binary")
+    files = (records.repartitionById(n_files, F.col("file")).sortWithinPartitions("key", "record")
              .mapInPandas(_written(new_folder(spark, "token-files")), "file string, first_key long, ids long"))
     return saved(files, "token-file-list"), tokens
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hirescope.llm import token_files
 from hirescope.llm.bpe import decode_documents, default_tokenizer, encode_documents
 from hirescope.llm.embeddings import link_embeddings
 from hirescope.llm.sharding import assign_shards
@@ -39,6 +40,24 @@ def test_packed_values_come_back():
         assert unpack(*pack(values), len(values)).tolist() == values.tolist()
 
 
+def test_records_of_token_files_are_packed_once(spark, monkeypatch):
+    packed = spark.sparkContext.accumulator(0)
+    pack_rows = token_files._packed
+
+    def counted(*args):
+        def run(batches):
+            for batch in pack_rows(*args)(batches):
+                packed.add(len(batch))
+                yield batch
+        return run
+
+    monkeypatch.setattr(token_files, "_packed", counted)
+    docs = spark.range(500).selectExpr("id as doc_id", "concat('text ', id) as text")
+    files, _ = write_token_files(docs, default_tokenizer(TOKENIZER_FILE))
+    assert packed.value == 500
+    assert files.count() > 1
+
+
 def test_token_files_hold_every_document_in_order(spark):
     path = default_tokenizer(TOKENIZER_FILE)
     library = Tokenizer.from_file(path)
