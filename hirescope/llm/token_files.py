@@ -107,8 +107,13 @@ class EncodedWords(dict):
         self.tokenizer = _tokenizer(spec)
         self.merge = self.tokenizer.model.tokenize
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Then a word of plain letters is one piece, spelt as it is.
+        self.letters_are_plain = not any(re.fullmatch("[A-Za-z]*", token) for token in self.special)
 
     def __missing__(self, word: bytes) -> bytes:
+        if self.letters_are_plain and word.isalpha():
+            ids = self[word] = array("I", [token.id for token in self.merge(word.lower().decode())]).tobytes()
+            return ids
         text = word.decode()
         if "'" in text or any(token in text for token in self.special):
             pieces = []
