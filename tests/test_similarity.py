@@ -32,6 +32,30 @@ def test_a_block_hands_on_only_the_best_postings():
         assert {(r["cosine"], r["experience"], r["location"]) for r in mine} == {(1.0, experience, location)}
 
 
+def test_vectors_in_pieces_are_put_together():
+    # Made-up posting whose two terms lie in different batches, its facts in a third row.
+    rows = pa.Table.from_batches(_meeting(1)).to_pylist()
+    facts, query = rows[0], rows[1] | {"codes": [0, 1], "weights": [0.6, 0.8]}
+    bare = dict.fromkeys(facts)
+    pieces = [bare | {"job_id": "000001", "codes": [code], "weights": [weight]} for code, weight in ((1, 0.8), (0, 0.6))]
+    table = pa.Table.from_pylist([pieces[0], facts | {"codes": None, "weights": None}, query, pieces[1]],
+                                 pa.Table.from_batches(_meeting(1)).schema)
+    found = pa.Table.from_batches(S.best_matches(iter(table.to_batches()))).to_pylist()
+    assert [(r["sid"], r["job_id"], r["cosine"], r["location"]) for r in found] == [(1, "000001", 1.0, 1.0), (2, "000001", 1.0, 0.0)]
+
+
+def test_vectors_of_postings_are_packed_without_a_shuffle(spark, small_dir):
+    index = plans.fitted_index(spark, plans.context(spark, small_dir))
+    pieces = plans.R.posting_vectors(index)
+    terms = {r[0]: r[1] for r in pieces.groupBy("scope").agg({"codes": "count"}).collect()}
+    assert terms.keys() == {r.scope for r in index.weights.select("scope").distinct().collect()}
+    whole = S.unit_vectors(index.weights, index.vocabulary, "job_id")
+    size = plans.F.sum(plans.F.size("codes"))
+    assert pieces.agg(size).first() == whole.agg(size).first()
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(scope" not in plan.split("BroadcastExchange")[0]
+
+
 def test_matches_are_counted_and_listed_over_all_blocks():
     counted = pa.Table.from_batches(S.count_matches(iter(_meeting(10_000)))).to_pylist()
     assert counted == [{"vid": 7, "text_matches": 3333}]
