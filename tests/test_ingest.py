@@ -13,7 +13,7 @@ from hirescope.plans import ingest as plans
 from hirescope.session import fresh_dir
 from hirescope.sources import snapshots as SN
 from hirescope.sources.pages import page_items, read_pages
-from hirescope.sources.tables import JOB_COLUMNS, PUBLIC_COLUMNS, read_jobs, read_table
+from hirescope.sources.tables import JOB_COLUMNS, JOBS, PAGES, PUBLIC_COLUMNS, read_jobs, read_table
 
 AS_OF = datetime(2024, 1, 31, 12, tzinfo=timezone.utc)
 
@@ -213,3 +213,19 @@ def test_each_refresh_builds_on_the_one_before(spark, small_dir):
     current = plans.current_version(spark, home)
     assert current.postings == result.table_path
     assert [s.retired for s in SN.list_snapshots(spark, f"{home}/snapshots")].count(False) == 1
+
+
+def test_a_refresh_deals_its_items_evenly(spark, tmp_path):
+    # Made-up pages of one item each, all in one row group.
+    pages = [(i, 7, AS_OF, "developer", "pune", 1, [{"id": str(i), "title": "Developer"}]) for i in range(400)]
+    spark.createDataFrame(pages, PAGES).coalesce(1).write.parquet(f"{tmp_path}/pages")
+    for name, size in (("maxPartitionBytes", "1024"), ("openCostInBytes", "1")):
+        spark.conf.set(f"spark.sql.files.{name}", size)
+    try:
+        landed = read_pages(spark, f"{tmp_path}/pages")
+    finally:
+        for name in ("maxPartitionBytes", "openCostInBytes"):
+            spark.conf.unset(f"spark.sql.files.{name}")
+    result = plans.refresh(spark, landed, spark.createDataFrame([], JOBS), f"{tmp_path}/work", AS_OF, fit_index=False)
+    flat = spark.read.parquet(f"{tmp_path}/work/flattened").groupBy(F.input_file_name()).count().collect()
+    assert result.table.count() == 400 and max(r["count"] for r in flat) <= 200
