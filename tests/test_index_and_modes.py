@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirescope.operators import ingest as I
 from hirescope.operators import market as M
 from hirescope.operators import recommend as R
+from hirescope.operators import textindex as X
 from hirescope.operators.textindex import load_index, term_statistics
 from hirescope.plans import recommend as plans
 from hirescope.session import fresh_dir
@@ -72,3 +73,18 @@ def test_fitting_never_shuffles_the_terms_of_postings(spark, small_dir):
     assert saved.keys() == lazy.keys() and all(abs(saved[k] - lazy[k]) < 1e-12 for k in lazy)
     plan = term_statistics(spark.read.parquet(f"{path}/tokens"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "hashpartitioning(group" in plan
+
+
+def test_tasks_hold_no_table_of_all_their_terms(spark, monkeypatch):
+    # Made-up postings; "a b" is found in both groups, and twice in one posting.
+    tokens = spark.createDataFrame([("x", ["a", "b", "a", "b"]), ("x", ["b"]), ("y", ["a", "b"]), ("y", [])],
+                                   "group string, tokens array<string>").coalesce(1)
+    stats = term_statistics(tokens)
+    want = {("x", "a", 2, 1), ("x", "b", 3, 2), ("x", "a b", 2, 1), ("x", "b a", 1, 1),
+            ("y", "a", 1, 1), ("y", "b", 1, 1), ("y", "a b", 1, 1)}
+    assert set(map(tuple, stats.collect())) == want
+    before_shuffle = term_statistics(tokens)._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
+    assert "Aggregate" not in before_shuffle
+    batches = [b for g in ("x", "y") for b in tokens.where(F.col("group") == g).toArrow().to_batches()]
+    monkeypatch.setattr(X, "COUNTED_TOKENS", 1)
+    assert {tuple(r.values()) for b in X._count_terms(iter(batches)) for r in b.to_pylist()} == want
