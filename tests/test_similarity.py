@@ -56,6 +56,17 @@ def test_vectors_of_postings_are_packed_without_a_shuffle(spark, small_dir):
     assert "hashpartitioning(scope" not in plan.split("BroadcastExchange")[0]
 
 
+def test_postings_travel_as_counts_that_give_their_weights(spark, small_dir):
+    index = plans.fitted_index(spark, plans.context(spark, small_dir))
+    pieces = plans.R.posting_vectors(index)
+    assert dict(pieces.dtypes)["codes"] == "array<smallint>" and "array<double>" not in dict(pieces.dtypes).values()
+    table = pieces.withColumn("weights", plans.F.lit(None).cast("array<double>")).toArrow()
+    got = {(r["scope"], r["job_id"], code): weight for b in S._weighted(iter(table.to_batches()))
+           for r in b.to_pylist() for code, weight in zip(r["codes"], r["weights"])}
+    want = {(r.scope, r.job_id, r.code): r.weight / r.idf for r in S._coded(index.weights, index.vocabulary).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
 def test_matches_are_counted_and_listed_over_all_blocks():
     counted = pa.Table.from_batches(S.count_matches(iter(_meeting(10_000)))).to_pylist()
     assert counted == [{"vid": 7, "text_matches": 3333}]
