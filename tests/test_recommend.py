@@ -67,6 +67,12 @@ def test_ranking_plan_has_no_cartesian_product(spark, small_dir):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_candidates_are_shuffled_once(spark, small_dir):
+    plan = plans.ranked(spark, plans.context(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(sid" in line]
+    assert dealt and not any("job_id" in line for line in dealt)
+
+
 def test_equal_query_vectors_meet_the_postings_once(spark):
     words = ["python sql", "sql python", "Python  SQL zzz", "java"]
     queries = spark.createDataFrame([(i, "all", text) for i, text in enumerate(words)],
