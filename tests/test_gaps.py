@@ -134,3 +134,8 @@ def test_reports_share_one_ranking_until_a_table_changes(spark, small_dir, tmp_p
     pq.write_table(pq.read_table(f"{root}/job_postings.parquet").slice(1), f"{root}/job_postings.parquet")
     plans.run_recommendation_metrics(spark, root)
     assert len(runs) == 3
+
+
+def test_descriptions_are_cut_before_postings_are_shuffled(spark, small_dir):
+    plan = plans.run_recommendation_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "substring(description" in plan.split("Join", 1)[1]
